@@ -66,6 +66,9 @@ VIOLATION_TYPE = T.StructType(
     ]
 )
 
+# Counter that keeps generated column names unique within a session.
+_PREFIX_COUNTER = [0]
+
 # Widest exact decimal used for bound comparisons.
 EXACT = "decimal(38,18)"
 _EXACT_LIMIT = Decimal(10) ** 20
@@ -228,7 +231,8 @@ class Contract:
         are listed in :attr:`gates` by depth, for :func:`materialize` to compute once.
         """
         self.gates: list[list[tuple[str, Column]]] = []
-        self._gate_prefix = f"{members.prefix}g"
+        _PREFIX_COUNTER[0] += 1
+        self._gate_prefix = f"{members.prefix}g{_PREFIX_COUNTER[0]}_"
         root = members.value(())
         return self._level(self.document, members, (), "", "", root.isNotNull())
 
@@ -407,9 +411,6 @@ def violations_column(rules: list[Rule]) -> Column:
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
-_PREFIX_COUNTER = [0]
-
-
 def _compiled(contract, deep: bool = False) -> Contract:
     return contract if isinstance(contract, Contract) else Contract(contract, deep=deep)
 

@@ -20,6 +20,8 @@ def spread(df: DataFrame) -> DataFrame:
     would otherwise be checked by a few tasks; large inputs already have enough splits and
     are left alone, so no shuffle is added there.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
