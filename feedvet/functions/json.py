@@ -55,6 +55,28 @@ def json_type(value: Column) -> Column:
     )
 
 
+def json_type_sql(value: str) -> str:
+    """SQL text of :func:`json_type` for a variant given as SQL text."""
+    tag = f"schema_of_variant({value})"
+    return (
+        f"CASE WHEN {value} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN startswith({tag}, 'OBJECT') THEN 'object' WHEN startswith({tag}, 'ARRAY') THEN 'array' "
+        f"WHEN {tag} = 'STRING' THEN 'string' WHEN {tag} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN {tag} = 'VOID' THEN 'null' "
+        f"WHEN {tag} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer' "
+        f"WHEN {tag} RLIKE '^DECIMAL\\\\((19|[23][0-9]),0\\\\)$' THEN 'integer' ELSE 'number' END"
+    )
+
+
+def member_sql(doc: str, keys) -> str:
+    """SQL text of :func:`member`."""
+    if not keys:
+        return doc
+    path = variant_path(keys)
+    literal = '"' + path + '"' if '"' not in path else "'" + path + "'"
+    return f"variant_get({doc}, {literal}, 'variant')"
+
+
 def as_string(value: Column, jtype: Column | None = None) -> Column:
     """The text of a JSON string; NULL for any other type (no coercion).
 

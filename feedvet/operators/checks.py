@@ -20,14 +20,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedvet.functions.json import as_decimal, as_double, as_string, object_keys
 from feedvet.operators.parse import Members, barrier, expose_members
 from feedvet.sources.documents import contract_document
 
@@ -86,33 +84,38 @@ def classify(keyword: Column) -> Column:
     return expr.otherwise(OTHER_CATEGORY)
 
 
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class Rule:
-    """One check of a contract: ``broken`` is true (never NULL) when a line violates it."""
+    """One check of a contract as SQL text: ``broken`` is true (never NULL) when a line breaks it.
+
+    Rules are SQL expressions over the exposed member columns, so a whole contract becomes a
+    handful of expressions sent to Spark at once instead of thousands of column calls.
+    """
 
     keyword: str
     pointer: str
     schema_pointer: str
-    broken: Column
-    expected: Column
-    found: Column
-    bound: Column
-    value: Column
+    broken: str
+    expected: str
+    found: str
+    bound: str
+    value: str
 
     @property
     def category(self) -> str:
         return category_of(self.keyword)
 
-    def as_struct(self) -> Column:
-        return F.struct(
-            F.lit(self.keyword).alias("keyword"),
-            F.lit(self.category).alias("category"),
-            F.lit(self.pointer).alias("pointer"),
-            F.lit(self.schema_pointer).alias("schema_pointer"),
-            self.expected.cast("string").alias("expected"),
-            self.found.cast("string").alias("found"),
-            self.bound.cast("double").alias("bound"),
-            self.value.cast("double").alias("value"),
+    def struct_sql(self) -> str:
+        return (
+            f"named_struct('keyword', {sql_str(self.keyword)}, 'category', {sql_str(self.category)}, "
+            f"'pointer', {sql_str(self.pointer)}, 'schema_pointer', {sql_str(self.schema_pointer)}, "
+            f"'expected', CAST({self.expected} AS STRING), 'found', CAST({self.found} AS STRING), "
+            f"'bound', CAST({self.bound} AS DOUBLE), 'value', CAST({self.value} AS DOUBLE))"
         )
 
 
@@ -120,15 +123,15 @@ def _pointer_token(key: str) -> str:
     return key.replace("~", "~0").replace("/", "~1")
 
 
-def _any(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols) if cols else F.lit(False)
+def _any(conds: list[str]) -> str:
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
 
 
-def _exact_literal(number: Any) -> Column | None:
+def _exact_literal(number: Any) -> str | None:
     dec = Decimal(str(number))
     if abs(dec) >= _EXACT_LIMIT:
         return None
-    return F.lit(dec).cast(EXACT)
+    return f"CAST({format(dec, 'f')} AS {EXACT})"
 
 
 def _canonical(value: Any) -> str:
@@ -147,6 +150,10 @@ def _canonical(value: Any) -> str:
     raise ValueError(f"unsupported enum member {value!r}")
 
 
+def _double_literal(number: Any) -> str:
+    return f"CAST({sql_str(repr(float(number)))} AS DOUBLE)"
+
+
 class Contract:
     """A JSON Schema draft 4 document compiled to :class:`Rule` columns.
 
@@ -230,44 +237,42 @@ class Contract:
         The rules of a nested level depend on whether its parent level passed; those gates
         are listed in :attr:`gates` by depth, for :func:`materialize` to compute once.
         """
-        self.gates: list[list[tuple[str, Column]]] = []
+        self.gates: list[list[tuple[str, str]]] = []
         _PREFIX_COUNTER[0] += 1
         self._gate_prefix = f"{members.prefix}g{_PREFIX_COUNTER[0]}_"
-        root = members.value(())
-        return self._level(self.document, members, (), "", "", root.isNotNull())
+        root = members.value_sql(())
+        return self._level(self.document, members, (), "", "", f"({root} IS NOT NULL)")
 
-    def _gate(self, depth: int, expr: Column) -> Column:
+    def _gate(self, depth: int, expr: str) -> str:
         while len(self.gates) <= depth:
             self.gates.append([])
         name = f"{self._gate_prefix}{sum(len(g) for g in self.gates)}"
         self.gates[depth].append((name, expr))
-        return F.col(name)
+        return f"`{name}`"
 
     def _level(self, schema, members, keys, pointer, spointer, gate) -> list[Rule]:
         schema = self._resolve(schema)
         if schema is True or schema == {}:
             return []
-        inst = members.value(keys)
-        jt = members.type(keys)
-        here = gate & inst.isNotNull()
+        inst = members.value_sql(keys)
+        jt = members.type_sql(keys)
+        here = f"({gate} AND {inst} IS NOT NULL)"
+        null_double = "CAST(NULL AS DOUBLE)"
         own: list[Rule] = []
 
-        def rule(keyword, broken, expected, found, bound=None, value=None, sptr=None):
+        def rule(keyword, broken, expected, found, bound=None, value=None):
             own.append(
                 Rule(
-                    keyword,
-                    pointer,
-                    spointer if sptr is None else sptr,
-                    F.coalesce(here & broken, F.lit(False)),
-                    expected if isinstance(expected, Column) else F.lit(expected),
-                    found if isinstance(found, Column) else F.lit(found),
-                    F.lit(None).cast("double") if bound is None else F.lit(float(bound)),
-                    F.lit(None).cast("double") if value is None else value,
+                    keyword, pointer, spointer,
+                    f"COALESCE({here} AND ({broken}), false)",
+                    expected, found,
+                    null_double if bound is None else _double_literal(bound),
+                    null_double if value is None else value,
                 )
             )
 
         if schema is False:
-            rule("not", F.lit(True), "nothing", jt)
+            rule("not", "true", sql_str("nothing"), jt)
             return own
 
         if "type" in schema:
@@ -275,113 +280,103 @@ class Contract:
             allowed = set()
             for t in wanted:
                 allowed |= {"integer", "number"} if t == "number" else {t}
-            rule("type", ~jt.isin(*sorted(allowed)), json.dumps(wanted if len(wanted) > 1 else wanted[0]), jt)
+            names = ", ".join(sql_str(t) for t in sorted(allowed))
+            expected = json.dumps(wanted) if len(wanted) > 1 else wanted[0]
+            rule("type", f"NOT ({jt} IN ({names}))", sql_str(expected), jt)
 
+        text = f"CASE WHEN {jt} = 'string' THEN try_variant_get({inst}, '$', 'string') END"
+        as_json = f"to_json({inst})"
         if "enum" in schema:
-            allowed_values = schema["enum"]
-            if all(isinstance(m, str) for m in allowed_values):
-                match = (jt == "string") & as_string(inst, jt).isin(*allowed_values)
+            values = schema["enum"]
+            if all(isinstance(m, str) for m in values):
+                match = f"({jt} = 'string' AND {text} IN ({', '.join(sql_str(m) for m in values)}))"
             else:
-                match = F.to_json(inst).isin(*[_canonical(m) for m in allowed_values])
-            rule("enum", ~match, _canonical(allowed_values), F.to_json(inst))
+                match = f"({as_json} IN ({', '.join(sql_str(_canonical(m)) for m in values)}))"
+            rule("enum", f"NOT {match}", sql_str(_canonical(values)), as_json)
 
-        text = as_string(inst, jt)
-        is_text = jt == "string"
+        is_text = f"{jt} = 'string'"
         if "pattern" in schema:
-            pattern = schema["pattern"]
-            rule("pattern", is_text & ~text.rlike(pattern), pattern, text)
-        if "minLength" in schema:
-            n = int(schema["minLength"])
-            rule("minLength", is_text & (F.length(text) < n), str(n), F.length(text), n, F.length(text))
-        if "maxLength" in schema:
-            n = int(schema["maxLength"])
-            rule("maxLength", is_text & (F.length(text) > n), str(n), F.length(text), n, F.length(text))
-
-        is_num = jt.isin("integer", "number")
-        exact = as_decimal(inst, jt)
-        approx = as_double(inst, jt)
+            rule("pattern", f"{is_text} AND NOT ({text} RLIKE {sql_str(schema['pattern'])})",
+                 sql_str(schema["pattern"]), text)
+        for kw, op in (("minLength", "<"), ("maxLength", ">")):
+            if kw in schema:
+                n = int(schema[kw])
+                length = f"char_length({text})"
+                rule(kw, f"{is_text} AND {length} {op} {n}", sql_str(str(n)), length, n, f"CAST({length} AS DOUBLE)")
+
+        is_num = f"{jt} IN ('integer', 'number')"
+        exact = f"CASE WHEN {is_num} THEN try_variant_get({inst}, '$', '{EXACT}') END"
+        approx = f"CASE WHEN {is_num} THEN try_variant_get({inst}, '$', 'double') END"
         for kw, flag, below in (("minimum", "exclusiveMinimum", True), ("maximum", "exclusiveMaximum", False)):
             if kw not in schema:
                 continue
             bound = schema[kw]
             strict = bool(schema.get(flag, False))
+            op = ("<=" if strict else "<") if below else (">=" if strict else ">")
             lit = _exact_literal(bound)
-
-            def beyond(x, b):
-                if below:
-                    return (x <= b) if strict else (x < b)
-                return (x >= b) if strict else (x > b)
-
-            approx_broken = beyond(approx, F.lit(float(bound)))
-            broken = approx_broken if lit is None else F.when(exact.isNotNull(), beyond(exact, lit)).otherwise(approx_broken)
-            rule(kw, is_num & broken, str(bound), F.to_json(inst), bound, approx)
+            approx_broken = f"{approx} {op} {_double_literal(bound)}"
+            broken = approx_broken if lit is None else (
+                f"CASE WHEN {exact} IS NOT NULL THEN {exact} {op} {lit} ELSE {approx_broken} END"
+            )
+            rule(kw, f"{is_num} AND ({broken})", sql_str(str(bound)), as_json, bound, approx)
         if "multipleOf" in schema:
             step = schema["multipleOf"]
             lit = _exact_literal(step)
-            approx_off = (approx % F.lit(float(step))) != 0
-            off = approx_off if lit is None else F.when(exact.isNotNull(), (exact % lit) != 0).otherwise(approx_off)
-            rule("multipleOf", is_num & off, str(step), F.to_json(inst), step, approx)
+            approx_off = f"{approx} % {_double_literal(step)} != 0"
+            off = approx_off if lit is None else f"CASE WHEN {exact} IS NOT NULL THEN {exact} % {lit} != 0 ELSE {approx_off} END"
+            rule("multipleOf", f"{is_num} AND ({off})", sql_str(str(step)), as_json, step, approx)
 
-        is_obj = jt == "object"
+        is_obj = f"{jt} = 'object'"
         if "required" in schema:
             names = list(schema["required"])
-            missing = [F.when(members.value(keys + (k,)).isNull(), F.lit(k)) for k in names]
-            found = F.to_json(F.array_compact(F.array(*missing))) if missing else F.lit("[]")
-            broken = _any([members.value(keys + (k,)).isNull() for k in names])
-            rule("required", is_obj & broken, json.dumps(names), found)
+            absent = [f"{members.value_sql(keys + (k,))} IS NULL" for k in names]
+            listed = ", ".join(f"CASE WHEN {a} THEN {sql_str(k)} END" for a, k in zip(absent, names))
+            found = f"to_json(array_compact(array({listed})))" if names else sql_str("[]")
+            rule("required", f"{is_obj} AND {_any(absent)}", sql_str(json.dumps(names)), found)
         props = schema.get("properties", {})
+        keys_of = f"map_keys(try_variant_get({inst}, '$', 'map<string,variant>'))"
         if schema.get("additionalProperties", True) is False:
-            extra = F.array_except(object_keys(inst), F.array(*[F.lit(k) for k in props]).cast("array<string>"))
-            rule("additionalProperties", is_obj & (F.size(extra) > 0), json.dumps(sorted(props)),
-                 F.to_json(F.array_sort(extra)))
-        if "minProperties" in schema or "maxProperties" in schema:
-            count = F.size(object_keys(inst))
-            if "minProperties" in schema:
-                n = int(schema["minProperties"])
-                rule("minProperties", is_obj & (count < n), str(n), count, n, count)
-            if "maxProperties" in schema:
-                n = int(schema["maxProperties"])
-                rule("maxProperties", is_obj & (count > n), str(n), count, n, count)
-
-        if {"minItems", "maxItems", "uniqueItems"} & set(schema):
-            items = F.try_variant_get(inst, "$", "array<variant>")
-            size = F.size(items)
-            is_arr = jt == "array"
-            if "minItems" in schema:
-                n = int(schema["minItems"])
-                rule("minItems", is_arr & (size < n), str(n), size, n, size)
-            if "maxItems" in schema:
-                n = int(schema["maxItems"])
-                rule("maxItems", is_arr & (size > n), str(n), size, n, size)
-            if schema.get("uniqueItems") is True:
-                distinct = F.size(F.array_distinct(F.transform(items, lambda x: F.to_json(x))))
-                rule("uniqueItems", is_arr & (distinct < size), "true", F.to_json(inst))
+            known = f"CAST(array({', '.join(sql_str(k) for k in props)}) AS ARRAY<STRING>)"
+            extra = f"array_except({keys_of}, {known})"
+            rule("additionalProperties", f"{is_obj} AND size({extra}) > 0", sql_str(json.dumps(sorted(props))),
+                 f"to_json(array_sort({extra}))")
+        for kw, op in (("minProperties", "<"), ("maxProperties", ">")):
+            if kw in schema:
+                n = int(schema[kw])
+                count = f"size({keys_of})"
+                rule(kw, f"{is_obj} AND {count} {op} {n}", sql_str(str(n)), count, n, f"CAST({count} AS DOUBLE)")
+
+        items = f"try_variant_get({inst}, '$', 'array<variant>')"
+        is_arr = f"{jt} = 'array'"
+        for kw, op in (("minItems", "<"), ("maxItems", ">")):
+            if kw in schema:
+                n = int(schema[kw])
+                rule(kw, f"{is_arr} AND size({items}) {op} {n}", sql_str(str(n)), f"size({items})", n,
+                     f"CAST(size({items}) AS DOUBLE)")
+        if schema.get("uniqueItems") is True:
+            distinct = f"size(array_distinct(transform({items}, x -> to_json(x))))"
+            rule("uniqueItems", f"{is_arr} AND {distinct} < size({items})", sql_str("true"), as_json)
 
         for kw in ("allOf", "anyOf", "oneOf"):
             if kw not in schema:
                 continue
             passing = [
-                ~_any([r.broken for r in self._branch(sub, members, keys, f"{spointer}/{kw}/{i}")])
+                f"CAST(NOT {_any([r.broken for r in self._branch(sub, members, keys, f'{spointer}/{kw}/{i}')])} AS INT)"
                 for i, sub in enumerate(schema[kw])
             ]
-            n_pass = reduce(lambda a, b: a + b, [p.cast("int") for p in passing])
-            if kw == "allOf":
-                broken = n_pass < len(passing)
-            elif kw == "anyOf":
-                broken = n_pass == 0
-            else:
-                broken = n_pass != 1
-            rule(kw, broken, str(len(passing)), n_pass.cast("string"))
+            n_pass = "(" + " + ".join(passing) + ")"
+            test = {"allOf": f"{n_pass} < {len(passing)}", "anyOf": f"{n_pass} = 0", "oneOf": f"{n_pass} != 1"}[kw]
+            rule(kw, test, sql_str(str(len(passing))), f"CAST({n_pass} AS STRING)")
         if "not" in schema:
-            inner = ~_any([r.broken for r in self._branch(schema["not"], members, keys, f"{spointer}/not")])
-            rule("not", inner, "failure", "success")
+            inner = f"NOT {_any([r.broken for r in self._branch(schema['not'], members, keys, f'{spointer}/not')])}"
+            rule("not", inner, sql_str("failure"), sql_str("success"))
 
         if not props:
             return own
-        child_gate = here & is_obj
+        child_gate = f"{here} AND {is_obj}"
         if not self.deep:
-            child_gate = child_gate & ~_any([r.broken for r in own])
-        child_gate = self._gate(len(keys), F.coalesce(child_gate, F.lit(False)))
+            child_gate = f"{child_gate} AND NOT {_any([r.broken for r in own])}"
+        child_gate = self._gate(len(keys), f"COALESCE({child_gate}, false)")
         children: list[Rule] = []
         for key, sub in props.items():
             children += self._level(
@@ -393,22 +388,31 @@ class Contract:
     def _branch(self, schema, members, keys, spointer) -> list[Rule]:
         """Rules of a combinator branch, checked against the same instance."""
         pointer = "".join(f"/{_pointer_token(k)}" for k in keys)
-        return self._level(schema, members, keys, pointer, spointer, members.value(keys).isNotNull())
+        return self._level(schema, members, keys, pointer, spointer, f"({members.value_sql(keys)} IS NOT NULL)")
+
+
+def _count_sql(rules: list[Rule]) -> str:
+    if not rules:
+        return "CAST(0 AS BIGINT)"
+    return "CAST(" + " + ".join(f"CAST({r.broken} AS INT)" for r in rules) + " AS BIGINT)"
 
 
-def _count(rules: list[Rule]) -> Column:
+_EMPTY_VIOLATIONS = (
+    "CAST(array() AS ARRAY<STRUCT<keyword: STRING, category: STRING, pointer: STRING, "
+    "schema_pointer: STRING, expected: STRING, found: STRING, bound: DOUBLE, value: DOUBLE>>)"
+)
+
+
+def violations_sql(rules: list[Rule]) -> str:
     if not rules:
-        return F.lit(0)
-    return reduce(lambda a, b: a + b, [r.broken.cast("int") for r in rules])
+        return _EMPTY_VIOLATIONS
+    parts = [f"CASE WHEN {r.broken} THEN array({r.struct_sql()}) ELSE {_EMPTY_VIOLATIONS} END" for r in rules]
+    return f"concat({', '.join(parts)})" if len(parts) > 1 else parts[0]
 
 
 def violations_column(rules: list[Rule]) -> Column:
     """Array of the violations of one line, in rule order; empty when it breaks nothing."""
-    empty = F.array().cast(T.ArrayType(VIOLATION_TYPE))
-    if not rules:
-        return empty
-    parts = [F.when(r.broken, F.array(r.as_struct())).otherwise(empty) for r in rules]
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
+    return F.expr(violations_sql(rules))
 
 
 def _compiled(contract, deep: bool = False) -> Contract:
@@ -434,11 +438,11 @@ def materialize(df: DataFrame, compiled: Contract, rules: list[Rule], prefix: st
     which keeps generated code small and evaluation linear in the number of rules.
     """
     for layer in compiled.gates:
-        df = barrier(df, [expr.alias(name) for name, expr in layer])
+        df = barrier(df, layer)
     names = [f"{prefix}b{i}" for i in range(len(rules))]
-    df = barrier(df, [r.broken.alias(n) for r, n in zip(rules, names)])
+    df = barrier(df, [(n, r.broken) for r, n in zip(rules, names)])
     return df, [
-        Rule(r.keyword, r.pointer, r.schema_pointer, F.col(n), r.expected, r.found, r.bound, r.value)
+        Rule(r.keyword, r.pointer, r.schema_pointer, f"`{n}`", r.expected, r.found, r.bound, r.value)
         for r, n in zip(rules, names)
     ]
 
@@ -462,15 +466,15 @@ def validate(
     df, members = with_members(df, compiled, doc, members)
     df, rules = materialize(df, compiled, compiled.rules(members), members.prefix)
     by_cat = {c: [r for r in rules if r.category == c] for c in CATEGORIES}
-    return df.select(
+    return df.selectExpr(
         "*",
-        violations_column(rules).alias("violations"),
-        _count(rules).cast("bigint").alias("violation_count"),
-        _count(by_cat["TYPE_ERROR"]).cast("bigint").alias("type_error"),
-        _count(by_cat["FIELD_MISSING"]).cast("bigint").alias("field_missing"),
-        _count(by_cat["VALUE_ERROR"]).cast("bigint").alias("value_error"),
-        _count(by_cat["OTHER_VALIDATION"]).cast("bigint").alias("other_validation"),
-        _any([r.broken for r in rules]).alias("invalid"),
+        f"{violations_sql(rules)} AS violations",
+        f"{_count_sql(rules)} AS violation_count",
+        f"{_count_sql(by_cat['TYPE_ERROR'])} AS type_error",
+        f"{_count_sql(by_cat['FIELD_MISSING'])} AS field_missing",
+        f"{_count_sql(by_cat['VALUE_ERROR'])} AS value_error",
+        f"{_count_sql(by_cat['OTHER_VALIDATION'])} AS other_validation",
+        f"{_any([r.broken for r in rules])} AS invalid",
     )
 
 

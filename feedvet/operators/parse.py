@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedvet.functions.json import json_type, member
+from feedvet.functions.json import json_type, json_type_sql, member_sql
 
 # A key written twice in one object keeps its last value instead of making the line malformed.
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -57,37 +57,42 @@ class Members:
     def type(self, keys) -> Column:
         return F.col(self.columns[tuple(keys)][1])
 
+    def value_sql(self, keys) -> str:
+        return f"`{self.columns[tuple(keys)][0]}`"
+
+    def type_sql(self, keys) -> str:
+        return f"`{self.columns[tuple(keys)][1]}`"
+
     def __contains__(self, keys) -> bool:
         return tuple(keys) in self.columns
 
 
-def root_type(doc: Column, line: Column) -> Column:
+def root_type_sql(doc: str, line: str) -> str:
     """JSON type of a parsed line's root, read from the line's first non-blank character.
 
     Typing the root through its variant schema would walk the whole object on every line;
     the first character settles every type but integer-or-number, which stays cheap.
     """
-    first = F.substring(F.ltrim(line, F.lit(" \t\r\n")), 1, 1)
+    first = f"substring(TRIM(LEADING ' \\t\\r\\n' FROM {line}), 1, 1)"
     return (
-        F.when(doc.isNull(), F.lit(None).cast("string"))
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise(json_type(doc))
+        f"CASE WHEN {doc} IS NULL THEN CAST(NULL AS STRING) WHEN {first} = '{{' THEN 'object' "
+        f"WHEN {first} = '[' THEN 'array' WHEN {first} = '\"' THEN 'string' "
+        f"WHEN {first} IN ('t', 'f') THEN 'boolean' WHEN {first} = 'n' THEN 'null' "
+        f"ELSE {json_type_sql(doc)} END"
     )
 
 
-def barrier(df: DataFrame, columns: list[Column]) -> DataFrame:
-    """Add columns through a one-row generator so later steps see them as plain attributes.
+def barrier(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Add (name, SQL expression) columns through a one-row generator.
 
-    The optimizer neither inlines these expressions into later projections nor copies them
-    into pushed-down filters, so each is computed exactly once per row.
+    Later steps see them as plain attributes: the optimizer neither inlines these expressions
+    into later projections nor copies them into pushed-down filters, so each is computed
+    exactly once per row.
     """
     if not columns:
         return df
-    return df.select("*", F.inline(F.array(F.struct(*columns))))
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in columns)
+    return df.select("*", F.expr(f"inline(array(named_struct({fields})))"))
 
 
 def expose_members(
@@ -105,10 +110,10 @@ def expose_members(
             ordered.append(p)
     fields, columns = [], {}
     for i, keys in enumerate(ordered):
-        value = F.col(doc) if not keys else member(F.col(doc), keys)
-        kind = root_type(value, F.col(line)) if (not keys and line) else json_type(value)
+        value = member_sql(f"`{doc}`", keys)
+        kind = root_type_sql(value, f"`{line}`") if (not keys and line) else json_type_sql(value)
         v_name, t_name = f"{prefix}{i}", f"{prefix}{i}_type"
-        fields += [value.alias(v_name), kind.alias(t_name)]
+        fields += [(v_name, value), (t_name, kind)]
         columns[keys] = (v_name, t_name)
     return barrier(df, fields), Members(columns, prefix)
 

@@ -258,20 +258,14 @@ def _statuses(spark: SparkSession, tables: str, contract_ids: list[int]) -> Data
     out = typed
     for cid, contract in compiled.items():
         out, rules = materialize(out, contract, contract.rules(members), f"{members.prefix}c{cid}_")
-        invalid = F.lit(False)
-        for r in rules:
-            invalid = invalid | r.broken
-        cats = {}
-        for r in rules:
-            cats.setdefault(r.category, []).append(r.broken.cast("int"))
+        invalid = F.expr(" OR ".join(r.broken for r in rules) or "false")
         out = out.withColumn(f"status_{cid}", status_column(F.col("doc"), invalid, F.col("failure_field")))
+        counts = []
         for cat, col in (("TYPE_ERROR", "type_error"), ("FIELD_MISSING", "field_missing"),
                          ("VALUE_ERROR", "value_error"), ("OTHER_VALIDATION", "other_validation")):
-            terms = cats.get(cat, [])
-            total = F.lit(0)
-            for t in terms:
-                total = total + t
-            out = out.withColumn(f"{col}_{cid}", total.cast("bigint"))
+            terms = [f"CAST({r.broken} AS INT)" for r in rules if r.category == cat]
+            counts.append(f"CAST({' + '.join(terms) or '0'} AS BIGINT) AS {col}_{cid}")
+        out = out.selectExpr("*", *counts)
     return out
 
 
