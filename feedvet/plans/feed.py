@@ -20,6 +20,7 @@ from feedvet.sources.documents import (
     contract_document,
     output_record,
     read_document,
+    read_documents,
 )
 from feedvet.sources.lines import read_feed, table_path
 
@@ -72,8 +73,11 @@ def checked(
 ) -> DataFrame:
     """Every feed line with its document, violations, status and typed record."""
     source = feed_lines(spark, tables) if lines is None else lines
-    compiled = Contract(contract(spark, tables, contract_id), deep=deep)
-    return check_lines(source, compiled, record(spark, tables, record_id), STATION_FIELDS)
+    docs = read_documents(spark, table_path(tables, DOCUMENTS), [contract_id, record_id])
+    if docs[contract_id][0] != KIND_CONTRACT or docs[record_id][0] != KIND_RECORD:
+        raise ValueError(f"document {contract_id} must be a contract and {record_id} an output record")
+    compiled = Contract(contract_document(docs[contract_id][1]), deep=deep)
+    return check_lines(source, compiled, output_record(docs[record_id][1]), STATION_FIELDS)
 
 
 def valid_readings(checked_lines: DataFrame) -> DataFrame:

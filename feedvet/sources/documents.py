@@ -110,6 +110,22 @@ def read_document(spark: SparkSession, table_path: str, doc_id: int, kind: str |
     return rows[0]["body"]
 
 
+def read_documents(spark: SparkSession, table_path: str, doc_ids) -> dict[int, tuple[str, str]]:
+    """Several documents by id in one small read: id -> (kind, body).  Raises if one is missing."""
+    wanted = sorted({int(i) for i in doc_ids})
+    rows = (
+        spark.read.parquet(table_path)
+        .where(F.col("doc_id").isin(wanted))
+        .select("doc_id", "kind", "body")
+        .collect()
+    )
+    found = {int(r["doc_id"]): (r["kind"], r["body"]) for r in rows}
+    missing = [i for i in wanted if i not in found]
+    if missing or len(rows) != len(found):
+        raise ValueError(f"documents {missing or wanted} missing or repeated in {table_path}")
+    return found
+
+
 def read_contracts(spark: SparkSession, table_path: str) -> list[tuple[int, dict]]:
     """All validation contracts of a schema document table, ordered by id."""
     rows = (
