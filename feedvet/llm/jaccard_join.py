@@ -38,7 +38,7 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
             row += 1
 
 
-def common_shingles(docs: DataFrame, size: int, share: float = 0.001) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(docs: DataFrame, size: int, share: float = 0.0003) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles over all documents, sorted by hash, with their counts.
 
     A batch reports the shingles that ``share`` of its documents have, so any shingle of that share
@@ -51,7 +51,7 @@ def common_shingles(docs: DataFrame, size: int, share: float = 0.001) -> tuple[n
             seen.sort()
             starts = np.flatnonzero(np.append(True, seen[1:] != seen[:-1])) if len(seen) else np.zeros(0, np.int64)
             n = np.diff(np.append(starts, len(seen)))
-            often = n >= max(2, share * batch.num_rows)
+            often = n >= max(3, share * batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(seen[starts[often]].view(np.int64)), pa.array(n[often].astype(np.int64))], names=["shingle", "n"]
             )
@@ -179,12 +179,15 @@ def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5)
 
 
 def _similar_prints(pairs: DataFrame, prints: DataFrame, similar: _Similarity) -> DataFrame:
-    """Leave out pairs whose sizes or prints show that they can't be similar."""
+    """Leave out pairs whose sizes or prints show that they can't be similar; sizes first, as prints are long."""
     for side in ("a", "b"):
-        pairs = pairs.join(prints.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("print").alias(f"print_{side}")), side)
+        pairs = pairs.join(prints.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")), side)
+    pairs = pairs.where(similar.sizes_fit(F.col("n_a"), F.col("n_b")))
+    for side in ("a", "b"):
+        pairs = pairs.join(prints.select(F.col("node").alias(side), F.col("print").alias(f"print_{side}")), side)
     bits = sum(F.bit_count(F.get("print_a", F.lit(i)).bitwiseXOR(F.get("print_b", F.lit(i)))) for i in range(PRINT))
     sizes = F.col("n_a"), F.col("n_b")
-    return _stored(pairs.where(similar.sizes_fit(*sizes) & similar.not_too_different(bits, *sizes)).select("a", "b"), "pairs")
+    return _stored(pairs.where(similar.not_too_different(bits, *sizes)).select("a", "b"), "pairs")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, similar: _Similarity, common) -> DataFrame:
