@@ -7,6 +7,8 @@ distinction as plain columns so contract checks never coerce a value.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,17 +59,35 @@ def json_type(value: Column) -> Column:
 
 def json_type_sql(value: str) -> str:
     """SQL text of :func:`json_type` for a variant given as SQL text."""
-    tag = f"schema_of_variant({value})"
+    return tag_type_sql(f"schema_of_variant({value})")
+
+
+def tag_type_sql(tag: str, written: str | None = None) -> str:
+    """JSON type for a variant's schema text, which is NULL for an absent value.
+
+    Numbers of 19 or more digits, and those kept as doubles, look alike whether or not they were
+    written with a fraction or exponent; ``written``, the number's own text, settles them.
+    """
+    long_integer = f"{tag} RLIKE '^DECIMAL\\\\((19|[23][0-9]),0\\\\)$'"
+    if written:
+        long_integer = f"({long_integer} OR {tag} = 'DOUBLE') AND coalesce(NOT {written} RLIKE '[.eE]', {tag} <> 'DOUBLE')"
     return (
-        f"CASE WHEN {value} IS NULL THEN CAST(NULL AS STRING) "
+        f"CASE WHEN {tag} IS NULL THEN CAST(NULL AS STRING) "
         f"WHEN startswith({tag}, 'OBJECT') THEN 'object' WHEN startswith({tag}, 'ARRAY') THEN 'array' "
         f"WHEN {tag} = 'STRING' THEN 'string' WHEN {tag} = 'BOOLEAN' THEN 'boolean' "
         f"WHEN {tag} = 'VOID' THEN 'null' "
         f"WHEN {tag} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer' "
-        f"WHEN {tag} RLIKE '^DECIMAL\\\\((19|[23][0-9]),0\\\\)$' THEN 'integer' ELSE 'number' END"
+        f"WHEN {long_integer} THEN 'integer' ELSE 'number' END"
     )
 
 
+def written_number_sql(line: str, keys) -> str:
+    """SQL text for a member's number as the line has it: the last one written after its key."""
+    key = re.escape(keys[-1]).replace("\\", "\\\\").replace("'", "\\'") if keys else ""
+    before = f'"{key}"\\\\s*:\\\\s*' if keys else "^\\\\s*"
+    return f"element_at(regexp_extract_all({line}, '{before}(-?[0-9][-+.0-9eE]*)', 1), -1)"
+
+
 def member_sql(doc: str, keys) -> str:
     """SQL text of :func:`member`."""
     if not keys:

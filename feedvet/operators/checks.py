@@ -42,7 +42,7 @@ KEYWORD_CATEGORY = {
 OTHER_CATEGORY = "OTHER_VALIDATION"
 
 # Keywords that only describe a schema and never reject an instance.
-ANNOTATIONS = {"title", "description", "default", "$schema", "id", "definitions", "format", "examples"}
+ANNOTATIONS = {"title", "description", "default", "$schema", "id", "definitions", "examples"}
 SUPPORTED = {
     "type", "enum", "pattern", "minLength", "maxLength",
     "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf",
@@ -134,6 +134,22 @@ def _exact_literal(number: Any) -> str | None:
     return f"CAST({format(dec, 'f')} AS {EXACT})"
 
 
+def _compared(approx: str, inst: str, op: str, bound: Any) -> str:
+    """SQL text comparing a JSON number with a bound, exactly.
+
+    Two numbers whose nearest doubles differ are in the order of these doubles.  Where the doubles are
+    equal, the number is next to the bound, and decimals with all the places left beside the
+    bound's own digits decide.
+    """
+    double, dec = _double_literal(bound), Decimal(str(bound))
+    scale = 38 - max(1, dec.adjusted() + 1)
+    if scale < 0:
+        return f"{approx} {op} {double}"
+    kind = f"DECIMAL(38,{scale})"
+    exact = f"try_variant_get({inst}, '$', '{kind}') {op} CAST('{format(dec, 'f')}' AS {kind})"
+    return f"CASE WHEN {approx} <> {double} THEN {approx} {op} {double} ELSE coalesce({exact}, {approx} {op} {double}) END"
+
+
 def _canonical(value: Any) -> str:
     """JSON text of an enum member in the form a parsed document prints it."""
     if isinstance(value, bool) or value is None or isinstance(value, str):
@@ -313,11 +329,7 @@ class Contract:
             bound = schema[kw]
             strict = bool(schema.get(flag, False))
             op = ("<=" if strict else "<") if below else (">=" if strict else ">")
-            lit = _exact_literal(bound)
-            approx_broken = f"{approx} {op} {_double_literal(bound)}"
-            broken = approx_broken if lit is None else (
-                f"CASE WHEN {exact} IS NOT NULL THEN {exact} {op} {lit} ELSE {approx_broken} END"
-            )
+            broken = _compared(approx, inst, op, bound)
             rule(kw, f"{is_num} AND ({broken})", sql_str(str(bound)), as_json, bound, approx)
         if "multipleOf" in schema:
             step = schema["multipleOf"]

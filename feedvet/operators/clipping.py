@@ -34,7 +34,7 @@ def _stats(hist: DataFrame, keys: list[str], shift: str | None) -> DataFrame:
 
 
 def sigma_clip(
-    df: DataFrame, keys: list[str], value: str = "value", k: float = 3.0, max_rounds: int = 100
+    df: DataFrame, keys: list[str], value: str = "value", k: float = 3.0
 ) -> DataFrame:
     """Per group of ``keys``: kept, removed, mean_value and std_value after clipping at ``k`` sigma."""
     hist = (
@@ -48,7 +48,7 @@ def sigma_clip(
     # First pass: plain mean; second pass re-centres on it so the variance sums stay exact.
     first = _stats(hist, keys, None).select(*keys, F.col("_m").alias("_centre"))
     stats = cut_lineage(_stats(hist.join(first, keys), keys, "_centre"))
-    for _ in range(max_rounds):
+    while True:  # ends, as each round but the last removes a value
         judged = hist.join(stats.select(*keys, "_m", "_s"), keys).withColumn(
             "_out", F.col("_alive") & (F.abs(F.col("_v") - F.col("_m")) > F.lit(k) * F.col("_s"))
         )
@@ -59,8 +59,6 @@ def sigma_clip(
         hist = judged.select(*keys, "_v", "_w", (F.col("_alive") & ~F.col("_out")).alias("_alive"), "_m")
         stats = cut_lineage(_stats(hist, keys, "_m"))
         hist = hist.drop("_m")
-    else:
-        raise RuntimeError(f"sigma clipping did not settle within {max_rounds} rounds")
     return stats.join(totals, keys).select(
         *keys,
         F.col("_kept").cast("bigint").alias("kept"),

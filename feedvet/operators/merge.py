@@ -47,7 +47,10 @@ def pair_corrections(readings: DataFrame, is_correction, key=STATION_DAY) -> Dat
     forward, so each key is sorted once and no pairs are formed.
     """
     flagged = readings.withColumn("_corr", is_correction)
-    ts = F.unix_micros(F.col("received_at").cast("timestamp"))
+    # Microseconds from the written date and time, so that no session time zone shifts them.
+    at = F.col("received_at")
+    seconds = F.unix_date(at.cast("date")) * F.lit(86400).cast("bigint") + F.hour(at) * 3600 + F.minute(at) * 60
+    ts = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), at) * 1_000_000).cast("bigint")
     w = Window.partitionBy(*key).orderBy(F.col("_ts")).rangeBetween(Window.unboundedPreceding, -1)
     candidate = F.when(~F.col("_corr"), _arrival())
     best = F.max_by(F.struct(F.col("value")), candidate).over(w)

@@ -7,27 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedvet.functions.json import json_type, json_type_sql, member_sql
+from feedvet.functions.json import json_type_sql, member_sql, tag_type_sql, written_number_sql
 
 # A key written twice in one object keeps its last value instead of making the line malformed.
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan gives fewer partitions than that.
-
-    Parsing and checking are CPU work per line.  A feed stored in a few large row groups
-    would otherwise be checked by a few tasks; large inputs already have enough splits and
-    are left alone, so no shuffle is added there.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def parse_lines(df: DataFrame, col: str = "line", out: str = "doc") -> DataFrame:
     """Add ``out``: the first JSON value of each line as VARIANT, NULL when the line is malformed.
 
@@ -98,24 +83,30 @@ def barrier(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
 def expose_members(
     df: DataFrame, paths, doc: str = "doc", prefix: str = "_m", line: str | None = None
 ) -> tuple[DataFrame, Members]:
-    """Look up each JSON member path once and type it once, behind a one-row generator.
+    """Look up each JSON member path once and type it once, each step behind a one-row generator.
 
     Rules then refer to small columns instead of repeating lookups, which keeps the
     generated code compact and stops predicate pushdown from copying the lookups.
-    With ``line`` given, the root's type is read from the line text.
+    With ``line`` given, the root's type is read from the line text, and so is whether a long number
+    was written with a fraction or exponent, which parsing does not keep.
     """
     ordered = []
     for p in [()] + [tuple(p) for p in paths]:
         if p not in ordered:
             ordered.append(p)
-    fields, columns = [], {}
+    values, tags, kinds, columns = [], [], [], {}
     for i, keys in enumerate(ordered):
-        value = member_sql(f"`{doc}`", keys)
-        kind = root_type_sql(value, f"`{line}`") if (not keys and line) else json_type_sql(value)
-        v_name, t_name = f"{prefix}{i}", f"{prefix}{i}_type"
-        fields += [(v_name, value), (t_name, kind)]
-        columns[keys] = (v_name, t_name)
-    return barrier(df, fields), Members(columns, prefix)
+        name = f"{prefix}{i}"
+        columns[keys] = (name, f"{name}_type")
+        values.append((name, member_sql(f"`{doc}`", keys)))
+        if not keys and line:
+            kinds.append((f"{name}_type", root_type_sql(f"`{name}`", f"`{line}`")))
+        else:
+            tags.append((f"{name}_tag", f"schema_of_variant(`{name}`)"))
+            written = written_number_sql(f"`{line}`", keys) if line else None
+            kinds.append((f"{name}_type", tag_type_sql(f"`{name}_tag`", written)))
+    df = barrier(barrier(barrier(df, values), tags), kinds)
+    return df.drop(*[name for name, _ in tags]), Members(columns, prefix)
 
 
 def drop_members(df: DataFrame, prefix: str = "_m") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvet.operators.checks import CATEGORIES, Contract, classify, validate, with_members
-from feedvet.operators.parse import parse_lines, spread
+from feedvet.operators.parse import parse_lines
 from feedvet.operators.records import extract_typed, record_paths
 from feedvet.sources.documents import OutputRecord
 
@@ -43,7 +43,7 @@ def check_lines(
     ``failure_reason`` and ``status``.  Nothing is shuffled; unused columns are pruned.
     """
     compiled = contract if isinstance(contract, Contract) else Contract(contract, deep=deep)
-    parsed = parse_lines(spread(lines), line_col)
+    parsed = parse_lines(lines, line_col)
     parsed, members = with_members(
         parsed, compiled, "doc", None, extra=record_paths(record, line_fields), line=line_col
     )

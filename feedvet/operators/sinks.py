@@ -44,13 +44,17 @@ def write_partitioned(
     mode: str = "overwrite",
     dynamic: bool = False,
     max_records_per_file: int | None = None,
+    balance: bool = True,
 ) -> None:
     """Write Snappy Parquet in ``<key>=<value>`` folders with 500 MiB row groups.
 
     ``mode='overwrite'`` replaces all earlier output, including keys absent from ``df``;
     with ``dynamic=True`` only the key folders present in ``df`` are replaced.  Rows with a
     NULL key are refused, since they would land in a default folder nobody reads.
+    Rows are grouped by key first, large keys in several tasks, so there are few files a key;
+    with ``balance=False`` they are written as they are dealt out already.
     """
+    df = balance_by(df, key) if balance else df
     writer = (
         df.write.mode(mode)
         .option("compression", "snappy")
@@ -73,7 +77,7 @@ def replace_output(df: DataFrame, path: str, key: str = "year") -> None:
 
 def write_text(df: DataFrame, path: str, key: str = "year") -> None:
     """Write records as JSON Lines in ``<key>=<value>`` folders, replacing earlier output."""
-    df.write.mode("overwrite").option("compression", "none").partitionBy(key).json(path)
+    balance_by(df, key).write.mode("overwrite").option("compression", "none").partitionBy(key).json(path)
 
 
 def violation_message(v: Column) -> Column:
@@ -117,7 +121,7 @@ def rejected_entries(checked: DataFrame, raw: str = "line") -> DataFrame:
         F.concat_ws(
             "\n",
             F.col(raw),
-            F.array_join(F.transform("violations", violation_message), "\n"),
+            F.nullif(F.array_join(F.transform("violations", violation_message), "\n"), F.lit("")),
             F.when(F.col("status") == "failed", single_line(F.col("failure_reason"))),
         ).alias("value")
     )

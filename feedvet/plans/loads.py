@@ -22,6 +22,7 @@ from feedvet.operators.sinks import (
 )
 from feedvet.plans import feed
 from feedvet.plans.etl import RUN_COUNTERS, counters_frame, run_etl
+from feedvet.plans.reports import malformed_lines
 from feedvet.workspace import cut_lineage, scratch
 
 RECORD_COLS = ("id", "year", "month", "day", "value")
@@ -90,7 +91,7 @@ def write_year_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Write clean records as Snappy Parquet, one data file per year folder; report per folder."""
     out = scratch(spark, "years")
     clean = _clean(spark, tables)
-    write_partitioned(cluster_by(clean, "year"), out, "year", mode="overwrite")
+    write_partitioned(cluster_by(clean, "year"), out, "year", mode="overwrite", balance=False)
     written = spark.read.parquet(out)
     return written.groupBy("year").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("value").cast("double")).alias("value_sum")
@@ -117,8 +118,9 @@ def violation_log(spark: SparkSession, tables: str) -> DataFrame:
     out = scratch(spark, "validation")
     violation_lines(feed.checked(spark, tables)).write.mode("overwrite").option("compression", "none").text(out)
     logged = spark.read.option("lineSep", "\n").text(out)
-    parts = F.regexp_extract("value", r'^(.*) -> (\{"level":"error",.*)$', 1)
-    message = F.from_json(F.regexp_extract("value", r'^(.*) -> (\{"level":"error",.*)$', 2), _MESSAGE_SCHEMA)
+    entry = r'(?s)^(.*) -> (\{"level":"error",.*)$'  # a raw line may hold any line end but LF
+    parts = F.regexp_extract("value", entry, 1)
+    message = F.from_json(F.regexp_extract("value", entry, 2), _MESSAGE_SCHEMA)
     return logged.select(
         parts.alias("raw"),
         message["keyword"].alias("keyword"),
@@ -129,8 +131,7 @@ def violation_log(spark: SparkSession, tables: str) -> DataFrame:
 
 def malformed_lines_channel(spark: SparkSession, tables: str) -> DataFrame:
     """Write malformed lines verbatim to a parsing channel; return them with file and offset."""
-    checked = feed.checked(spark, tables)
-    malformed = checked.where(F.col("status") == "malformed")
+    malformed = cut_lineage(malformed_lines(spark, tables))
     malformed.select(F.col("line").alias("value")).write.mode("overwrite").option("compression", "none").text(
         scratch(spark, "parsing")
     )
@@ -139,7 +140,9 @@ def malformed_lines_channel(spark: SparkSession, tables: str) -> DataFrame:
 
 def conversion_failures_channel(spark: SparkSession, tables: str) -> DataFrame:
     """Log conversion failures to a framework channel; return them with field and reason."""
-    checked = feed.checked(spark, tables)
+    checked = cut_lineage(feed.checked(spark, tables).where(F.col("status") == "failed").select(
+        "source_file", "byte_offset", "line", "status", "failure_field", "failure_reason"
+    ))
     failure_entries(checked).write.mode("overwrite").option("compression", "none").text(scratch(spark, "framework"))
     return checked.where(F.col("status") == "failed").select(
         "source_file", "byte_offset", "line",
@@ -150,8 +153,10 @@ def conversion_failures_channel(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Set rejected lines aside in a quarantine table beside the clean one; read it back."""
     root = scratch(spark, "quarantine")
-    checked = feed.checked(spark, tables)
-    rejected = checked.where(F.col("status") != "valid").select(
+    checked = cut_lineage(feed.checked(spark, tables).where(F.col("status") != "valid").select(
+        "source_file", "byte_offset", "line", "status", "violations", "failure_reason", "received_at"
+    ))
+    rejected = checked.select(
         "source_file", "byte_offset", "line", "status",
         F.array_sort(F.transform("violations", lambda v: v["keyword"])).alias("keywords"),
         "received_at",
@@ -178,7 +183,7 @@ def upsert_latest(spark: SparkSession, tables: str, table: str) -> DataFrame:
     """Merge the feed into a station-day table: the latest valid delivery of a key replaces all
     table rows of that key.  Only the year folders holding changed keys are rewritten."""
     valid = feed.valid_readings(feed.checked(spark, tables))
-    winners = pick_per_key(valid, STATION_DAY, latest=True, carry=("value",))
+    winners = cut_lineage(pick_per_key(valid, STATION_DAY, latest=True, carry=("value",)))
     current = read_clean(spark, table)
     years = winners.select("year").distinct()
     affected = current.join(years, "year", "left_semi")

@@ -19,7 +19,7 @@ from feedvet.functions.json import json_type, member, object_keys
 from feedvet.functions.text import is_blank
 from feedvet.operators import quality
 from feedvet.operators.checks import Contract, materialize, with_members
-from feedvet.operators.parse import parse_lines, spread
+from feedvet.operators.parse import parse_lines
 from feedvet.operators.quality import explode_violations, status_column
 from feedvet.operators.records import extract_typed, record_paths
 from feedvet.plans import feed
@@ -134,7 +134,7 @@ def extended_keyword_violations(spark: SparkSession, tables: str) -> DataFrame:
 def missing_field_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Object lines lacking required keys, naming the absent keys in ascending order."""
     required = sorted(feed.contract(spark, tables).get("required", []))
-    parsed = parse_lines(spread(feed.feed_lines(spark, tables)))
+    parsed = parse_lines(feed.feed_lines(spark, tables))
     doc = F.col("doc")
     missing = F.array_compact(F.array(*[F.when(member(doc, (k,)).isNull(), F.lit(k)) for k in required]))
     return (
@@ -148,7 +148,7 @@ def missing_field_violations(spark: SparkSession, tables: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line that is not JSON, verbatim, with its file and offset."""
-    parsed = parse_lines(spread(feed.feed_lines(spark, tables)))
+    parsed = parse_lines(feed.feed_lines(spark, tables))
     return parsed.where(F.col("doc").isNull()).select(*KEY_COLS, "line")
 
 
@@ -218,7 +218,7 @@ def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def schema_drift_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Top-level keys beyond the contract's five, and how many lines carry each."""
-    parsed = parse_lines(spread(feed.feed_lines(spark, tables)))
+    parsed = parse_lines(feed.feed_lines(spark, tables))
     known = F.array(*[F.lit(k) for k in STATION_FIELDS])
     extra = F.array_except(object_keys(F.col("doc")), known)
     return (
@@ -231,7 +231,7 @@ def schema_drift_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def field_type_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Which JSON types each contract field carries, counted over object lines."""
-    parsed = parse_lines(spread(feed.feed_lines(spark, tables)))
+    parsed = parse_lines(feed.feed_lines(spark, tables))
     doc = F.col("doc")
     pairs = F.array(*[
         F.struct(F.lit(k).alias("field"), json_type(member(doc, (k,))).alias("json_type")) for k in STATION_FIELDS
@@ -251,7 +251,7 @@ def _statuses(spark: SparkSession, tables: str, contract_ids: list[int]) -> Data
     """One parse, then the status and counters of every line under each contract."""
     rec = feed.record(spark, tables)
     compiled = {cid: Contract(feed.contract(spark, tables, cid)) for cid in contract_ids}
-    parsed = parse_lines(spread(feed.feed_lines(spark, tables)))
+    parsed = parse_lines(feed.feed_lines(spark, tables))
     paths = [p for c in compiled.values() for p in c.paths()] + record_paths(rec, STATION_FIELDS)
     parsed, members = with_members(parsed, next(iter(compiled.values())), "doc", None, extra=paths, line="line")
     typed = extract_typed(parsed, rec, STATION_FIELDS, members=members)

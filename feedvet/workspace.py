@@ -50,6 +50,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full path with its file system, so that different spellings of one place are equal."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -164,3 +164,21 @@ def test_defaults_fill_unset_fields(spark):
     line = GOOD.replace("}", ', "feed": "other", "qc_level": 3}')
     row = check(spark, [line], record=record).select("record.*").collect()[0]
     assert (row["feed"], row["qc_level"]) == ("station-feed", 0)
+
+
+def _reading(**changed):
+    """A line with some members replaced by text as written."""
+    members = {"id": '"XAW00123456"', "year": "2020", "month": "3", "day": "1", "value": "5"} | changed
+    return "{" + ", ".join(f'"{k}": {v}' for k, v in members.items()) + "}"
+
+
+def test_bounds_compare_exactly_next_to_the_bound(spark):
+    lines = [_reading(value=v) for v in ("100.0000000000000000001", "100.0", "-273.1500000000000000001", "-273.15", "1e300")]
+    assert keywords(spark, lines) == [["maximum@/value"], [], ["minimum@/value"], [], ["maximum@/value"]]
+
+
+def test_long_numbers_are_integers_only_as_written(spark):
+    forty = "1" * 40
+    lines = [_reading(year=forty), _reading(day="12345678901234567890.0"), _reading(day="12345678901234567890"), _reading(day="1e2")]
+    assert keywords(spark, lines) == [[], ["type@/day"], [], ["type@/day"]]
+    assert statuses(spark, lines) == ["failed", "invalid", "failed", "invalid"]

@@ -30,8 +30,8 @@ def test_run_writes_every_channel_and_rerun_replaces(spark, workdir):
     # A rerun with other years and no bad lines leaves no stale year and no stale rejects.
     counters, channels = run_etl(spark, line_frame(spark, [_line(2005)]), out, RECORD, STANDARD, err)
     assert sorted(d for d in os.listdir(out) if d.startswith("year=")) == ["year=2005"]
-    assert spark.read.text(f"{err}/validation").count() == 0
-    assert spark.read.text(f"{err}/parsing").count() == 0
+    assert os.listdir(err) == [] or not {"validation", "parsing", "framework"} & set(os.listdir(err))
+    assert spark.table("station_daily").count() == 1
 
 
 def test_refuses_output_inside_input(spark, workdir):
@@ -41,6 +41,15 @@ def test_refuses_output_inside_input(spark, workdir):
         run_etl(spark, f"{workdir}/in", f"{workdir}/in/out", RECORD, STANDARD)
     with pytest.raises(ValueError):
         run_etl(spark, line_frame(spark, [_line(2000)]), f"{workdir}/o", RECORD, {"type": "object", "bogus": 1})
+    with pytest.raises(ValueError):
+        run_etl(spark, line_frame(spark, [_line(2000)]), f"{workdir}/o/validation", RECORD, STANDARD, f"file:{workdir}/o")
+    with pytest.raises(ValueError):
+        run_etl(spark, f"{workdir}/in/*.jsonl", f"{workdir}/o", RECORD, STANDARD, f"{workdir}/in")
+
+
+def test_output_reads_back_with_default_error_location(spark, workdir):
+    run_etl(spark, line_frame(spark, [_line(2000), "not json"]), f"{workdir}/out", RECORD, STANDARD)
+    assert spark.read.parquet(f"{workdir}/out").count() == 1
 
 
 def test_catalog_attach_and_prune(spark, workdir):
