@@ -5,7 +5,7 @@ one of their first few shingles (their prefixes), whatever the order is.  Docume
 prefixes in one order; pairs must then also share a prefix in other orders; what is left is compared
 in full.  All orders put shingles that many documents have last, so prefixes are made of rare ones.
 
-Copies count once.  Of documents that share a prefix shingle, all are compared with one of them first;
+Copies count once.  Each document is compared with one of those that it shares prefix shingles with first;
 after that only documents that are not yet connected are compared with each other, so a large
 group of near copies doesn't cost the square of its size.
 """
@@ -145,7 +145,8 @@ def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5)
     shared = _stored(places.join(meeting.drop("last"), "shingle"), "shared")
 
     prints = nodes.select("node", "n", "print")
-    spokes = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # First each document meets one of those it shares prefix shingles with: as many pairs as documents.
+    spokes = shared.where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
     links = _verified(_similar_prints(spokes, prints, similar), texts, size, similar, common)
     groups = components(links)
 
@@ -157,7 +158,7 @@ def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5)
         .join(group, F.col("hub") == F.col("member"), "left")
         .select("shingle", "node", "n", "place", "hub", "group", F.coalesce("component", "hub").alias("hub_group"))
     )
-    placed = _stored(placed.where("node <> hub"), "placed")
+    placed = _stored(placed, "placed")
     a, b = placed.where("`group` <> hub_group").alias("a"), placed.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     apart = a.join(
