@@ -94,7 +94,7 @@ def stream_etl(
     Runs until the landing folder is drained (available-now trigger) and can be started
     again at any time: the checkpoint holds which files were taken.
     """
-    rec, compiled, paths = check_arguments(None, output, errors, output_schema, contract)
+    rec, compiled, paths = check_arguments(stream.sparkSession, None, output, errors, output_schema, contract)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         checked = check_lines(batch, compiled, rec, line_fields).select(
@@ -127,7 +127,7 @@ def stream_etl(
 def stream_quality_by_hour(stream: DataFrame, output: str, checkpoint: str, record, contract,
                            line_fields=("id", "year", "month", "day", "value")) -> StreamingQuery:
     """Keep line counts by status per hour of arrival; changed hours are logged per batch."""
-    rec, compiled, _ = check_arguments(None, output, None, record, contract)
+    rec, compiled, _ = check_arguments(stream.sparkSession, None, output, None, record, contract)
     checked = _checked(stream, rec, compiled, line_fields)
     counts = checked.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -181,7 +181,7 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 def stream_first_arrival(stream: DataFrame, output: str, checkpoint: str, record, contract,
                          line_fields=("id", "year", "month", "day", "value")) -> StreamingQuery:
     """Emit each station-day once, at its first delivery; seen keys live in the query's state."""
-    rec, compiled, _ = check_arguments(None, output, None, record, contract)
+    rec, compiled, _ = check_arguments(stream.sparkSession, None, output, None, record, contract)
     valid = _valid_stream(stream, rec, compiled, line_fields).select(
         *STATION_DAY, "value", "received_at", "source_file", "byte_offset"
     )
@@ -201,7 +201,7 @@ def stream_first_arrival(stream: DataFrame, output: str, checkpoint: str, record
 def stream_late_readings(stream: DataFrame, output: str, checkpoint: str, record, contract, days: int = 30,
                          line_fields=("id", "year", "month", "day", "value")) -> StreamingQuery:
     """Append valid readings arriving more than ``days`` after their date to their own table."""
-    rec, compiled, _ = check_arguments(None, output, None, record, contract)
+    rec, compiled, _ = check_arguments(stream.sparkSession, None, output, None, record, contract)
     late = R.late_readings(_valid_stream(stream, rec, compiled, line_fields), days)
     query = (
         late.writeStream.format("parquet")
@@ -215,7 +215,7 @@ def stream_late_readings(stream: DataFrame, output: str, checkpoint: str, record
 def stream_latest_upsert(stream: DataFrame, output: str, checkpoint: str, record, contract,
                          line_fields=("id", "year", "month", "day", "value")) -> StreamingQuery:
     """Keep the last delivery per station-day; each batch logs the keys it changed."""
-    rec, compiled, _ = check_arguments(None, output, None, record, contract)
+    rec, compiled, _ = check_arguments(stream.sparkSession, None, output, None, record, contract)
     valid = _valid_stream(stream, rec, compiled, line_fields)
     arrival = F.struct("received_at", "source_file", "byte_offset")
     latest = valid.groupBy(*STATION_DAY).agg(F.max_by(F.struct("value", "received_at"), arrival).alias("_l"))
