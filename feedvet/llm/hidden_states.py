@@ -56,7 +56,8 @@ class Chunks:
         out = np.broadcast_to(np.eye(states), (len(self.start), states, states)).copy()
         scale = np.zeros(len(self.start))
         for t, n, at in self.steps():
-            out[:n] = (out[:n] @ model.moves) * model.emits[self.symbols[at]][:, None, :]
+            moved = out[:n].reshape(-1, states) @ model.moves  # one large product instead of many small ones
+            out[:n] = moved.reshape(-1, states, states) * model.emits[self.symbols[at]][:, None, :]
             if t % 8 == 7 or t == CHUNK - 1 or self.running[t + 1] < n:
                 total = np.maximum(out[:n].sum(axis=(1, 2)), TINY)
                 out[:n] /= total[:, None, None]
