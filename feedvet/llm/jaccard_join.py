@@ -100,6 +100,16 @@ def _print(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _spread(shingles: np.ndarray) -> np.ndarray:
+    """Of a set too large for its print: how many shingles it has in each of 1024 parts of all shingles.
+
+    Where two counts differ, at least as many shingles differ.  Smaller sets have no counts.
+    """
+    if len(shingles) <= 64 * PRINT:
+        return np.zeros(0, np.int64)
+    return np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=64 * PRINT)
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch(df.sparkSession, name)
     df.write.parquet(path)
@@ -200,15 +210,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, similar: _Similarit
                 sets = [s for _, s in _sets(piece, size)]
                 lengths = [similar.prefix(len(s)) for s in sets]
                 columns = [[_prefix(s, o, common.value, p).view(np.int64) for s, p in zip(sets, lengths, strict=True)] for o in ORDERS[1:]]
-                columns.append([s.view(np.int64) for s in sets])
+                columns += [[s.view(np.int64) for s in sets], [_spread(s) for s in sets]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(piece_start, len(piece)), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
-                    names=["node", "second", "third", "shingles"],
+                    [batch.column(0).slice(piece_start, len(piece)), pa.array([len(s) for s in sets], pa.int64()),
+                     *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
+                    names=["node", "n", "second", "third", "shingles", "spread"],
                 )
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     rows = texts.join(wanted, F.col("doc_id") == F.col("node")).select("node", "text")
-    sets = _stored(rows.mapInArrow(build, "node bigint, second array<bigint>, third array<bigint>, shingles array<bigint>"), "compared")
+    schema = "node bigint, n bigint, second array<bigint>, third array<bigint>, shingles array<bigint>, spread array<bigint>"
+    sets = _stored(rows.mapInArrow(build, schema), "compared")
+    # Prints of large sets say little; their counts spare most pairs of them the move of whole sets.
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("n", "spread").alias(f"counts_{side}")), side)
+    a, b = F.col("counts_a"), F.col("counts_b")
+    gaps = F.zip_with(a["spread"], b["spread"], lambda x, y: F.coalesce(F.abs(x - y), F.lit(0)))
+    different = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap)
+    pairs = pairs.where(similar.not_too_different(different, a["n"], b["n"])).select("a", "b")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.struct("second", "third", "shingles").alias(f"set_{side}")), side)
     a, b = F.col("set_a"), F.col("set_b")

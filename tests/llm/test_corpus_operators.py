@@ -58,6 +58,21 @@ def test_similar_documents(spark, rows):
         assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(brute_force.shingles(t, size)) for i, t in texts.items()}
 
 
+def test_similar_documents_of_many_words(spark):
+    """Made-up long texts: near copies link, also across the size from which counts are kept; shared halves don't."""
+    r = random.Random(8)
+    texts = {}
+    for i, n in enumerate((1030, 1030, 6000, 6000, 12_000)):
+        words = [f"w{r.randrange(10**6)}" for _ in range(n)]
+        texts[10 * i] = " ".join(words)
+        texts[10 * i + 1] = " ".join(words[: n - 10] + ["changed"])
+        texts[10 * i + 2] = " ".join(words[: n // 2] + [f"x{r.randrange(10**6)}" for _ in range(n // 2)])
+    for size, part, whole in ((3, 9, 10), (5, 4, 5)):
+        got = jaccard_join.link_similar(table(spark, [(i, t, None, None) for i, t in texts.items()]), size, part, whole).collect()
+        assert {x["doc_id"]: x["component_id"] for x in got} == brute_force.groups(texts, size, part, whole)
+        assert {i - i % 10 for i in texts} == {x["component_id"] for x in got if x["doc_id"] % 10 < 2}
+
+
 def test_shared_lines(spark, rows):
     got = line_dedup.drop_shared_lines(table(spark, rows), 20, 3)
     assert {r["doc_id"]: r["text"] for r in got.collect()} == brute_force.without_shared_lines({i: t for i, t, *_ in rows}, 20, 3)
