@@ -4,6 +4,7 @@ Before each symbol the state moves by ``moves``, then the new state emits the sy
 is the distribution before the first move.  Sequences are cut into chunks that all advance together.  A
 first sweep finds how each chunk maps any state before it to any state after it; chaining these maps
 gives exact distributions at every chunk's ends, so a long sequence takes no more steps than a chunk.
+Arrays have the chunks along their last axis, so that each operation runs over many of them in a row.
 """
 
 from __future__ import annotations
@@ -53,28 +54,28 @@ class Chunks:
     def maps(self, model: Model) -> tuple[np.ndarray, np.ndarray]:
         """For each chunk, the weights from each state before to each state after, and their scale as a logarithm."""
         states = len(model.first)
-        out = np.broadcast_to(np.eye(states), (len(self.start), states, states)).copy()
+        out = np.repeat(np.eye(states)[:, :, None], len(self.start), axis=2)
         scale = np.zeros(len(self.start))
+        emits = np.ascontiguousarray(model.emits.T)
         for t, n, at in self.steps():
-            moved = out[:n].reshape(-1, states) @ model.moves  # one large product instead of many small ones
-            out[:n] = moved.reshape(-1, states, states) * model.emits[self.symbols[at]][:, None, :]
-            if t % 8 == 7 or t == CHUNK - 1 or self.running[t + 1] < n:
-                total = np.maximum(out[:n].sum(axis=(1, 2)), TINY)
-                out[:n] /= total[:, None, None]
+            np.multiply(model.moves.T @ out[:, :, :n], emits.take(self.symbols[at], axis=1), out=out[:, :, :n])
+            if t % 8 == 7:
+                total = np.maximum(out[:, :, :n].sum(axis=(0, 1)), TINY)
+                out[:, :, :n] /= total
                 scale[:n] += np.log(total)
         return out, scale
 
     def forward(self, model: Model, maps: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state's distribution before each chunk, and each sequence's log-likelihood."""
-        before = np.empty((len(self.start), len(model.first)))
-        state = np.tile(model.first, (self.count, 1))
+        before = np.empty((len(model.first), len(self.start)))
+        state = np.repeat(model.first[:, None], self.count, axis=1)
         logs = np.zeros(self.count)
         for chunks in self.turns:
             owners = self.owner[chunks]
-            before[chunks] = state[owners]
-            after = np.einsum("ni,nij->nj", before[chunks], maps[chunks])
-            total = np.maximum(after.sum(axis=1), TINY)
-            state[owners] = after / total[:, None]
+            before[:, chunks] = state[:, owners]
+            after = (state[:, None, owners] * maps[:, :, chunks]).sum(axis=0)
+            total = np.maximum(after.sum(axis=0), TINY)
+            state[:, owners] = after / total
             logs[owners] += np.log(total) + scale[chunks]
         return before, logs
 
@@ -85,36 +86,40 @@ def log_likelihoods(model: Model, symbols: np.ndarray, first: np.ndarray) -> np.
     return chunks.forward(model, *chunks.maps(model))[1]
 
 
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / np.maximum(weights.sum(axis=0), TINY)
+
+
 def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How often, given the sequences, each state stood first, each move was made and each symbol emitted."""
     chunks = Chunks(symbols, first)
     states = len(model.first)
     maps, scale = chunks.maps(model)
-    before, _ = chunks.forward(model, maps, scale)
-    after = np.ones_like(before)  # how well each state after a chunk explains what follows
-    later = np.ones((chunks.count, states))
+    state, _ = chunks.forward(model, maps, scale)
+    after = np.ones_like(state)  # how well each state after a chunk explains what follows
+    later = np.ones((states, chunks.count))
     for turn in reversed(chunks.turns):
         owners = chunks.owner[turn]
-        after[turn] = later[owners]
-        earlier = np.einsum("nij,nj->ni", maps[turn], later[owners])
-        later[owners] = earlier / np.maximum(earlier.sum(axis=1, keepdims=True), TINY)
-    firsts = model.first * later
-    firsts = (firsts / np.maximum(firsts.sum(axis=1, keepdims=True), TINY)).sum(axis=0)
-    path = np.empty((len(symbols), states))  # distribution before each symbol
-    state = before
+        after[:, turn] = later[:, owners]
+        later[:, owners] = _shares((maps[:, :, turn] * later[None, :, owners]).sum(axis=1))
+    firsts = _shares(model.first[:, None] * later).sum(axis=1)
+    emits = np.ascontiguousarray(model.emits.T)
+    path = []  # for each step: distributions before the move and after it, the symbols and how states emit them
     for _, n, at in chunks.steps():
-        path[at] = state[:n]
-        moved = (state[:n] @ model.moves) * model.emits[symbols[at]]
-        state = state.copy()
-        state[:n] = moved / np.maximum(moved.sum(axis=1, keepdims=True), TINY)
+        moved, seen = model.moves.T @ state[:, :n], symbols[at]
+        path.append((state[:, :n], moved, seen, emits.take(seen, axis=1)))
+        state = _shares(moved * path[-1][3])
     moves = np.zeros((states, states))
-    emitted = np.empty((len(symbols), states))
-    for _, n, at in chunks.steps(backward=True):
-        ahead = model.emits[symbols[at]] * after[:n]
-        back = ahead @ model.moves.T
-        total = np.maximum((path[at] * back).sum(axis=1, keepdims=True), TINY)
-        moves += (path[at] / total).T @ ahead
-        emitted[at] = (path[at] @ model.moves) * ahead / total
-        after[:n] = back / np.maximum(back.sum(axis=1, keepdims=True), TINY)
-    symbol_counts = np.stack([np.bincount(symbols, emitted[:, s], len(model.emits)) for s in range(states)], axis=1)
+    emitted = []
+    for before, moved, seen, emit in reversed(path):
+        n = len(seen)
+        ahead = emit * after[:, :n]
+        emission = moved * ahead
+        total = np.maximum(emission.sum(axis=0), TINY)
+        moves += (before / total) @ ahead.T
+        emitted.append(emission / total)
+        after[:, :n] = _shares(model.moves @ ahead)
+    weights = np.concatenate([np.zeros((states, 0)), *emitted], axis=1)
+    seen = np.concatenate([np.zeros(0, symbols.dtype), *(step[2] for step in reversed(path))])
+    symbol_counts = np.stack([np.bincount(seen, w, len(model.emits)) for w in weights], axis=1)
     return firsts, moves * model.moves, symbol_counts
