@@ -3,9 +3,9 @@
 A run writes up to four channels under two roots::
 
     <output>/year=<y>/part-*.snappy.parquet      clean records (the partitions channel)
-    <errors>/validation/part-*                   one text line per violation
-    <errors>/parsing/part-*                      malformed lines, verbatim
-    <errors>/framework/part-*                    conversion failures, one line each
+    <errors>/rejects/channel=validation/part-*   one text line per violation
+    <errors>/rejects/channel=parsing/part-*      malformed lines, verbatim
+    <errors>/rejects/channel=framework/part-*    conversion failures: the reason, then the line
 
 Every write replaces the channel's earlier output (Spark's overwrite mode), so a rerun never
 mixes with a previous or interrupted one.  Files appear only when a write job commits.

@@ -51,18 +51,45 @@ def _run(spark: SparkSession, tables: str, output: str, contract_id: int = feed.
 
 def run_daily_etl(spark: SparkSession, tables: str) -> DataFrame:
     """The full standard run into a fresh output folder; returns its nine counters."""
-    counters, _ = _run(spark, tables, scratch(spark, "daily"))
-    return counters_frame(spark, counters).select(*RUN_COUNTERS)
+    run = _run(spark, tables, scratch(spark, "daily"))
+    return counters_frame(spark, run.counters).select(*RUN_COUNTERS)
 
 
 def write_all_channels(spark: SparkSession, tables: str) -> DataFrame:
     """One pass writes clean rows, violation log, malformed lines and failure log; records per
     non-empty channel."""
-    _, channels = _run(spark, tables, scratch(spark, "channels"))
-    rows = [(name, int(n)) for name, n in channels.items() if n > 0]
+    run = _run(spark, tables, scratch(spark, "channels"))
+    rows = [(name, int(n)) for name, n in run.channels.items() if n > 0]
     return spark.createDataFrame(rows, "channel string, records bigint")
 
 
+def channel_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Per channel of a run, the records it counted and those found in its files; both are equal.
+
+    A lost or split record would show here, such as one whose line holds a carriage return.
+    """
+    out = scratch(spark, "round-trip")
+    run = _run(spark, tables, out)
+    counted = spark.createDataFrame([(name, int(n)) for name, n in run.channels.items()], "channel string, counted bigint")
+    clean = spark.read.schema("year int").parquet(out).select(F.lit("partitions").alias("channel"))
+    # With the schema given, a run without any reject reads as no rows.
+    rejects = spark.read.schema("value string, channel string").option("lineSep", "\n").text(f"{out}-errors/rejects")
+    stored = clean.unionAll(rejects.select("channel")).groupBy("channel").agg(F.count("*").alias("lines"))
+    lines_each = F.when(F.col("channel") == "framework", 2).otherwise(1)  # the reason, then the line
+    read_back = F.coalesce((F.col("lines") / lines_each).cast("bigint"), F.lit(0).cast("bigint"))
+    return counted.join(stored, "channel", "left").select("channel", "counted", read_back.alias("read_back"))
+
+
+def query_output_by_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the ingestion twice, then query its output by the table name that the run returned."""
+    out = scratch(spark, "by-name")
+    _run(spark, tables, out)
+    table = _run(spark, tables, out).table
+    return spark.table(table).groupBy("year").agg(
+        F.count("*").alias("readings"), F.count_distinct("id").alias("stations")
+    ).select(F.lit(table).alias("table_name"), "year", "readings", "stations")
+
+
 def ingest_unvalidated(spark: SparkSession, tables: str) -> DataFrame:
     """Run with the empty contract: every line that converts is loaded; read back."""
     out = scratch(spark, "unvalidated")

@@ -21,6 +21,7 @@ from feedvet.operators import quality
 from feedvet.operators.checks import Contract, materialize, with_members
 from feedvet.operators.parse import parse_lines
 from feedvet.operators.quality import explode_violations, status_column
+from feedvet.operators.reconcile import audit_partitions, compare_station_days
 from feedvet.operators.records import extract_typed, record_paths
 from feedvet.plans import feed
 from feedvet.plans.feed import STATION_FIELDS
@@ -335,3 +336,25 @@ def id_repair_candidates(spark: SparkSession, tables: str) -> DataFrame:
     ).select(*KEY_COLS, first["found"].alias("id"))
     repaired = only_pattern.withColumn("repaired_id", _normalise_id(F.col("id")))
     return repaired.where(F.col("repaired_id").rlike(pattern))
+
+
+# Per year with data or a registration: whether it is registered, and its rows.
+PARTITION_AUDIT_SQL = """
+SELECT year, bool_or(registered) AS registered, CAST(sum(n) AS BIGINT) AS rows
+FROM (
+    SELECT year, false AS registered, 1 AS n FROM loaded_daily
+    UNION ALL
+    SELECT year, true, 0 FROM registered_years
+)
+GROUP BY year
+"""
+
+
+def partition_registry_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Years with data against years in the catalog, to find loaded years that queries silently miss."""
+    return audit_partitions(feed.loaded(spark, tables), feed.registered(spark, tables))
+
+
+def reconcile_table_with_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Per station-day, valid feed lines against loaded rows: never loaded, without a source, or disagreeing."""
+    return compare_station_days(feed.valid_readings(feed.checked(spark, tables)), feed.loaded(spark, tables))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedvet.operators import readings as R
 from feedvet.operators.anomaly import flag_anomalies
+from feedvet.operators.climate import missing_days, monthly_anomalies
 from feedvet.operators.clipping import sigma_clip
 from feedvet.operators.merge import dedupe_deliveries, pair_corrections
 from feedvet.plans import feed
@@ -110,3 +111,13 @@ def sigma_clip_station_month(spark: SparkSession, tables: str) -> DataFrame:
 def flag_anomalous_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Valid feed readings far outside their station's normal range for that month."""
     return flag_anomalies(_valid(spark, tables), feed.loaded(spark, tables))
+
+
+def monthly_temperature_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """How much warmer or colder each loaded station-month was than the station's 1991 to 2020 normal."""
+    return monthly_anomalies(feed.loaded(spark, tables))
+
+
+def station_gap_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of days on which a station sent nothing valid, to ask its operator about."""
+    return missing_days(_valid(spark, tables))

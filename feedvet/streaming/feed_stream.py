@@ -107,9 +107,9 @@ def stream_etl(
             )
             write_batch(clean, paths.output, batch_id, ("year",))
             for frame, path in (
-                (violation_lines(checked), paths.validation),
-                (checked.where(F.col("status") == "malformed").select(F.col("line").alias("value")), paths.parsing),
-                (failure_entries(checked), paths.framework),
+                (violation_lines(checked), paths.channel("validation")),
+                (checked.where(F.col("status") == "malformed").select(F.col("line").alias("value")), paths.channel("parsing")),
+                (failure_entries(checked), paths.channel("framework")),
             ):
                 frame.write.mode("overwrite").option("compression", "none").text(f"{path}/{BATCH}={batch_id}")
         finally:

@@ -89,10 +89,3 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, dst = _fs(spark, target)
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (a staging folder); never call on user paths."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

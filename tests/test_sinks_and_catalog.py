@@ -17,21 +17,21 @@ def _line(year, value=1.5, month=3):
 def test_run_writes_every_channel_and_rerun_replaces(spark, workdir):
     out, err = f"{workdir}/out", f"{workdir}/errors"
     lines = [_line(1999), _line(2000), _line(2000, month=13), "not json", _line(2001).replace('"day": 1', '"day": 3000000000')]
-    counters, channels = run_etl(spark, line_frame(spark, lines), out, RECORD, STANDARD, err)
+    counters, channels, _ = run_etl(spark, line_frame(spark, lines), out, RECORD, STANDARD, err)
     assert (counters["total_processed"], counters["failed_parsing"], counters["value_error"]) == (5, 1, 1)
     assert (counters["valid_rows"], counters["invalid_rows"], counters["failed_rows"]) == (2, 1, 1)
     assert channels == {"partitions": 2, "validation": 1, "parsing": 1, "framework": 1}
     assert sorted(d for d in os.listdir(out) if not d.startswith(".")) == ["_SUCCESS", "year=1999", "year=2000"]
     assert all(f.endswith(".snappy.parquet") for f in glob.glob(f"{out}/year=*/part-*"))
-    log = spark.read.text(f"{err}/validation").collect()
+    log = spark.read.text(f"{err}/rejects/channel=validation").collect()
     assert len(log) == 1 and log[0]["value"].startswith(lines[2] + " -> {")
-    framework = spark.read.text(f"{err}/framework").collect()
+    framework = spark.read.text(f"{err}/rejects/channel=framework").collect()
     assert [r["value"] for r in framework][1] == lines[4]
     # A rerun with other years and no bad lines leaves no stale year and no stale rejects.
-    counters, channels = run_etl(spark, line_frame(spark, [_line(2005)]), out, RECORD, STANDARD, err)
+    run = run_etl(spark, line_frame(spark, [_line(2005)]), out, RECORD, STANDARD, err)
     assert sorted(d for d in os.listdir(out) if d.startswith("year=")) == ["year=2005"]
-    assert os.listdir(err) == [] or not {"validation", "parsing", "framework"} & set(os.listdir(err))
-    assert spark.table("station_daily").count() == 1
+    assert glob.glob(f"{err}/rejects/channel=*") == []
+    assert run.table == "station_daily" and spark.table(run.table).count() == 1
 
 
 def test_refuses_output_inside_input(spark, workdir):
