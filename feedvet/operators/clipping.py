@@ -2,64 +2,58 @@
 
 Each group starts with all its values.  A round computes the mean ``m`` and population
 standard deviation ``s`` of the kept values and drops those with ``|v - m| > k * s``; a group
-is stable when a round drops nothing, and the job ends when every group is stable.
+that loses nothing is settled and set aside, and the job ends when every group is.
 
 Rows are first reduced to (group, value, count): a group that holds a large share of all
 rows shrinks to its distinct values before any round, so no task ever holds a whole group.
-Rounds are joins of that reduced table with per-group statistics; lineage is cut after each
-round with a reliable checkpoint.
+Rounds join what is left of that reduced table with per-group statistics; lineage is cut after
+each round with a reliable checkpoint.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedvet.workspace import cut_lineage
 
 
-def _stats(hist: DataFrame, keys: list[str], shift: str | None) -> DataFrame:
-    """n, mean and population std of the kept values, from sums shifted by ``shift``."""
-    v = F.col("_v") - (F.col(shift) if shift else F.lit(0.0))
-    agg = hist.where(F.col("_alive")).groupBy(*keys).agg(
-        F.sum("_w").alias("_n"),
-        F.sum(F.col("_w") * v).alias("_s1"),
-        F.sum(F.col("_w") * v * v).alias("_s2"),
-        *([F.first(shift).alias("_shift")] if shift else []),
+def _stats(values: DataFrame, keys: list[str], centre: str) -> DataFrame:
+    """Count, mean and population deviation of each group, from sums taken around its ``centre``."""
+    v = F.col("_v") - F.col(centre)
+    n, total, squares = F.sum("_w"), F.sum(F.col("_w") * v), F.sum(F.col("_w") * v * v)
+    variance = F.greatest(squares / n - F.pow(total / n, 2), F.lit(0.0))
+    return values.groupBy(*keys).agg(
+        n.alias("_kept"), (F.first(centre) + total / n).alias("_m"), F.sqrt(variance).alias("_s")
     )
-    shift_col = F.col("_shift") if shift else F.lit(0.0)
-    mean = shift_col + F.col("_s1") / F.col("_n")
-    var = F.greatest(F.col("_s2") / F.col("_n") - F.pow(F.col("_s1") / F.col("_n"), 2), F.lit(0.0))
-    return agg.select(*keys, F.col("_n").alias("_kept"), mean.alias("_m"), F.sqrt(var).alias("_s"))
 
 
 def sigma_clip(
     df: DataFrame, keys: list[str], value: str = "value", k: float = 3.0
 ) -> DataFrame:
     """Per group of ``keys``: kept, removed, mean_value and std_value after clipping at ``k`` sigma."""
-    hist = (
-        df.groupBy(*keys, F.col(value).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .withColumn("_alive", F.lit(True))
-        .repartition(*keys)
+    values = cut_lineage(
+        df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_w")).repartition(*keys)
+    )
+    totals = values.groupBy(*keys).agg(
+        F.sum("_w").alias("_total"), (F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("_centre")
     )
-    hist = cut_lineage(hist)
-    totals = hist.groupBy(*keys).agg(F.sum("_w").alias("_total"))
-    # First pass: plain mean; second pass re-centres on it so the variance sums stay exact.
-    first = _stats(hist, keys, None).select(*keys, F.col("_m").alias("_centre"))
-    stats = cut_lineage(_stats(hist.join(first, keys), keys, "_centre"))
+    totals = cut_lineage(totals)
+    stats = cut_lineage(_stats(values.join(totals, keys), keys, "_centre"))
+    settled = []
     while True:  # ends, as each round but the last removes a value
-        judged = hist.join(stats.select(*keys, "_m", "_s"), keys).withColumn(
-            "_out", F.col("_alive") & (F.abs(F.col("_v") - F.col("_m")) > F.lit(k) * F.col("_s"))
-        )
-        judged = cut_lineage(judged)
-        dropped = judged.where(F.col("_out")).limit(1).count()
-        if dropped == 0:
+        near = F.abs(F.col("_v") - F.col("_m")) <= F.lit(k) * F.col("_s")
+        judged = values.join(stats.select(*keys, "_m", "_s"), keys).withColumn("_near", near)
+        open_groups = cut_lineage(judged.where(~F.col("_near")).select(*keys).distinct())
+        settled.append(stats.join(open_groups, keys, "left_anti"))
+        if open_groups.isEmpty():
             break
-        hist = judged.select(*keys, "_v", "_w", (F.col("_alive") & ~F.col("_out")).alias("_alive"), "_m")
-        stats = cut_lineage(_stats(hist, keys, "_m"))
-        hist = hist.drop("_m")
-    return stats.join(totals, keys).select(
+        left = cut_lineage(judged.where("_near").join(open_groups, keys, "left_semi"))
+        stats = cut_lineage(_stats(left, keys, "_m"))
+        values = left.select(*keys, "_v", "_w")
+    return reduce(DataFrame.unionAll, settled).join(totals, keys).select(
         *keys,
         F.col("_kept").cast("bigint").alias("kept"),
         (F.col("_total") - F.col("_kept")).cast("bigint").alias("removed"),
