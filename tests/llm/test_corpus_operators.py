@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,40 @@ def test_alignment_finds_edited_items(spark):
     assert found[2] == [] and found[3] == []
 
 
+def leaks(items, texts):
+    """Ids of the items found in each text, looked up without a session."""
+    table = pa.table({"item_id": pa.array(range(len(items)), pa.int64()), "text": items})
+    part = decontaminate._Items(table, 0.6)
+    part.look_up_rarest(np.ones(len(part.vocabulary), np.int64))
+    return [[leak[0] for leak in found] for found in part.matches(decontaminate._plain(pa.array(texts)))]
+
+
+def test_evenly_edited_items_are_found():
+    """Copies with every fifth word replaced, and with a word added after every second, in made-up surroundings."""
+    for size in (6, 15, 38, 59):
+        item = [f"term{i}" for i in range(size)]
+        replaced = [w if i % 5 != 4 else "other" for i, w in enumerate(item)]
+        widened = [w for i in range(0, size, 2) for w in (*item[i : i + 2], "more")]
+        texts = [" ".join(["before"] * 50 + copy + ["after"] * 50) for copy in (item, replaced, widened, item[: size // 2])]
+        assert leaks([" ".join(item)], texts) == [[0], [0], [0], []]
+
+
+def test_search_equals_alignment_with_whole_texts():
+    r = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [" ".join(r.choices(vocabulary, k=r.choice([1, 2, 3, 5, 9, 20]))) for _ in range(40)]
+    texts = []
+    for _ in range(100):
+        copy = [w for w in r.choice(items).split() for w in r.choice([[w]] * 6 + [[], ["x"], [w, "y"]])]
+        texts.append(" ".join(r.choices(vocabulary, k=r.randrange(20)) + copy + r.choices(vocabulary, k=r.randrange(20))))
+
+    def similarity(item, text):
+        item, text = (decontaminate._plain(pa.array([t])).hashes for t in (item, text))
+        return decontaminate.align(item, text)[0] / (2 * len(item))
+
+    assert leaks(items, texts) == [[i for i, item in enumerate(items) if similarity(item, text) >= 0.6] for text in texts]
+
+
 def test_forward_recursion_is_exact():
     r = np.random.default_rng(0)
     model = hidden_states.Model(r.dirichlet(np.ones(3)), r.dirichlet(np.ones(3), 3), r.dirichlet(np.ones(5), 3).T)
