@@ -142,6 +142,12 @@ def test_evenly_edited_items_are_found():
         assert leaks([" ".join(item)], texts) == [[0], [0], [0], []]
 
 
+def test_short_items_are_found_in_longer_texts():
+    around = "some words " * 30
+    items = ["blue", "blue whale", "largest animal alive today"]
+    assert leaks(items, [f"{around}the largest animal, alive today: {around}", f"{around}Blue whale {around}", around]) == [[2], [0, 1], []]
+
+
 def test_search_equals_alignment_with_whole_texts():
     r = random.Random(3)
     vocabulary = [f"w{i}" for i in range(40)]
