@@ -148,6 +148,14 @@ def test_short_items_are_found_in_longer_texts():
     assert leaks(items, [f"{around}the largest animal, alive today: {around}", f"{around}Blue whale {around}", around]) == [[2], [0, 1], []]
 
 
+def test_items_of_common_words_are_found(spark):
+    """An item whose words make up nearly the whole corpus."""
+    texts = ["to be or not to be that is it", *["be that or it is not to " * 3000] * 3]
+    benchmark = spark.createDataFrame([(5, texts[0])], "item_id bigint, text string")
+    found = decontaminate.find_leaks(table(spark, [(i, t, None, None) for i, t in enumerate(texts)]), benchmark)
+    assert [leak["similarity"] for leak in found.where("doc.doc_id = 0").first()["leaks"]] == [1.0]
+
+
 def test_search_equals_alignment_with_whole_texts():
     r = random.Random(3)
     vocabulary = [f"w{i}" for i in range(40)]
