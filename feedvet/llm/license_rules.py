@@ -59,7 +59,7 @@ NAMES = {
     "LGPL-2.1": ("general public", f"(?:gnu )?(?:lesser|library) general public {_L}(?:{_V}2(?: [01])?)?"),
     "LGPL-3.0": ("general public", f"(?:gnu )?lesser general public {_L}{_V}3(?: 0)?"),
     "LPPL-1.3c": ("latex", f"latex project public {_L}"),
-    "MIT": ("mit", f"(?:mit|expat|x11) (?:style )?{_L}"),
+    "MIT": ("mit", f"mit (?:style )?{_L}"),
     "MIT-0": ("mit", f"mit no attribution {_L}"),
     "MPL-1.1": ("mozilla", f"mozilla public {_L}{_V}1 1"),
     "MPL-2.0": ("mozilla", f"mozilla public {_L}(?:{_V}2(?: 0)?)?"),
@@ -87,6 +87,8 @@ NAMES = {
     "Zlib": ("zlib", f"zlib (?:libpng )?{_L}"),
     "ZPL-2.1": ("zope", f"zope public {_L}"),
 }
+#: Further names of the same licenses, each with its own keyword.
+OTHER_NAMES = [("MIT", ("expat", f"expat (?:style )?{_L}")), ("MIT", ("x11", f"x11 (?:style )?{_L}"))]
 #: Sentences that stand in a license's own text.
 SENTENCES = {
     "Apache-2.0": ("may not use", "you may not use this file except in compliance with the license"),
@@ -114,7 +116,7 @@ NOTICE = (
 def rules() -> list[Rule]:
     """All signatures: names, notices and tags for each license, and the sentences of license texts."""
     out = []
-    for label, (keyword, name) in NAMES.items():
+    for label, (keyword, name) in [*NAMES.items(), *OTHER_NAMES]:
         out.append(Rule(label, name, keyword, 1, 0.6))
         out.append(Rule(label, NOTICE + name, keyword, 2, 0.9))
     for kind in CC_KINDS:

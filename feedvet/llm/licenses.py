@@ -19,10 +19,9 @@ from feedvet.llm.line_dedup import LOWER, UPPER
 BETWEEN_WORDS = "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum())
 #: Phrases that always count, whatever other rules say about the place.
 PHRASES = {"apache": "apache license", "gpl": "general public license", "mit": "mit license"}
-#: Every signature holds one of these.
+#: Every signature holds one of these.  They are single words, as any signs and line ends can stand between two.
 GATE = (
-    "licen", "spdx", "cc", "creative", "public domain", "permission", "redistribut", "endorse", "warranty", "rights", "bsd",
-    "no attribution", "no-attribution", "you want to",
+    "licen", "spdx", "cc", "creative", "unencumbered", "permission", "redistribut", "endorse", "warranty", "rights", "bsd",
 )
 MARK = "\x01"
 

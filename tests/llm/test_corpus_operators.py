@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of their rules, on small made-up tables with odd rows."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from feedvet.llm import (
     jaccard_join,
     language,
     language_model,
+    license_rules,
     licenses,
     line_dedup,
     mixing,
@@ -106,6 +108,29 @@ def test_secrets_reach_sensitive_names():
     assert [(s["kind"], s["start"]) for s in spans if s["kind"] != "literal"] == [("assign", 2), ("access", 41)]
 
 
+def spelled_out(pattern):
+    """Texts that a signature matches: every choice it gives, without its optional parts."""
+    pattern = re.sub(r"\[(.).*?\]\+?", r"\1", re.sub(r"[^()]\?", "", pattern))
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if not group:
+        return [pattern]
+    parts = [""] if group[2] else group[1].split("|")
+    return [text for part in parts for text in spelled_out(pattern[: group.start()] + part + pattern[group.end() :])]
+
+
+def test_every_license_signature_is_reached():
+    for rule in license_rules.rules():
+        for text in spelled_out(rule.pattern):
+            assert re.fullmatch(rule.pattern, text) and rule.keyword in text, (rule, text)
+            assert any(part in text.replace(" ", "\n") for part in licenses.GATE), text
+
+
+def test_licenses_by_other_names_and_across_lines(spark):
+    texts = ["Licensed under the Expat License", "X11 license", "This is free and unencumbered software released into the public\ndomain."]
+    found = licenses.find_licenses(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [[f["label"] for f in r["licenses"]] for r in found] == [["MIT"], ["MIT"], ["Unlicense"]]
+
+
 def test_licenses_and_suppression(spark):
     text = "Licensed under the Apache License, Version 2.0.\nMIT-license GNU General Public License v3; SPDX-License-Identifier: MIT"
     found = licenses.find_licenses(table(spark, [(1, text, None, None), (2, None, None, None)])).orderBy("doc_id").collect()
