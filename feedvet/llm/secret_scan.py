@@ -1,8 +1,9 @@
 """Finding passwords, keys and tokens in texts, source code and configuration.
 
 Fixed patterns catch keys by their form.  Besides, assignments are read as pairs of a name and a
-literal, whatever the language: ``name = "x"``, ``"name": "x"``, ``NAME := x``, ``name => 'x'``.  A literal that
-reaches a sensitive name counts, also by way of other names (``a = "x"`` and later ``password = a``).
+literal, whatever the language: ``name = "x"``, ``"name": "x"``, ``NAME := x``, ``name => 'x'``,
+``name: Type = "x"``.  A literal that reaches a sensitive name counts, also by way of other names (``a = "x"`` and
+later ``password = a``).
 """
 
 from __future__ import annotations
@@ -25,6 +26,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r"=>|:=|[:=](?![=/])")
 _NAME_BEFORE = re.compile(r"([A-Za-z_$][\w$.-]*)[\"'\]]?[ \t]*\Z", re.ASCII)
+_TYPE_NAME = r"(?>\"[^\"\n]*\"|'[^'\n]*'|(?:[A-Za-z_][\w.:]*+(?:[\[<][^\n=]{0,200}[\]>])?|\[[^\n=]{0,200}\])[?!]?)"
+#: What follows the colon of a declaration with a type, up to its equals sign.  Without a space before that sign, only
+#: a quoted literal tells it from a value that holds one (``token: YWJjZGVmZ2g=``).
+_TYPE = re.compile(
+    r"[ \t]*+(?:[&*]|'\w+[ \t]+|(?:mut|dyn|const)[ \t]+)*+" + _TYPE_NAME + r"(?:[ \t]*+[|&][ \t]*+" + _TYPE_NAME + ")*+"
+    r"(?:[ \t]++=(?![=>~])(?=[ \t]*[^\s#])|=(?=[ \t]*\w?[\"'`]))"
+)
 _TERM = re.compile(r"[ \t]*(?:\"([^\"\n]*)\"|'([^'\n]*)'|`([^`\n]*)`|([^\s\"'`,;(){}\[\]+]+))[ \t]*(\+?)")
 _IDENTIFIER = re.compile(r"[$]?\{?([A-Za-z_][\w.]*)\}?\Z", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
@@ -59,10 +67,16 @@ def literal_weight(value: str) -> float:
 def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name, directly, joined by ``+`` or through constants."""
     known: dict[str, list[tuple[int, int]]] = {}
+    declared: dict[int, str] = {}  # names before a colon and a type, by the place of the equals sign
     found = set()
     for operator in _OPERATOR.finditer(text):
         name = _NAME_BEFORE.search(text, max(0, operator.start() - 80), operator.start())
-        if not name:
+        if name and operator[0] == ":" and (kind := _TYPE.match(text, operator.end())):
+            declared[kind.end() - 1] = name[1]
+            continue
+        owner = declared.get(operator.start())
+        names = [n for n in (owner, name and name[1]) if n]
+        if not names:
             continue
         literals: list[tuple[int, int]] = []
         at = operator.end()
@@ -78,8 +92,11 @@ def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]
                 break
         if not literals:
             continue
-        known[name[1]] = literals = list(dict.fromkeys(literals))
-        if weight := name_weight(name[1]):
+        literals = list(dict.fromkeys(literals))
+        # With a space before the equals sign, the word there is a type; without, it can be a name (``run: KEY="x"``).
+        typed = owner and text[operator.start() - 1] in " \t"
+        known.update(dict.fromkeys(names[:1] if typed else names, literals))
+        if weight := max(map(name_weight, names)):
             found.update(s for s in literals if weight * literal_weight(text[s[0] : s[1]]) >= threshold)
     return sorted(found)
 

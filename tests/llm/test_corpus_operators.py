@@ -108,6 +108,21 @@ def test_secrets_reach_sensitive_names():
     assert [(s["kind"], s["start"]) for s in spans if s["kind"] != "literal"] == [("assign", 2), ("access", 41)]
 
 
+def test_secrets_in_declarations_with_types():
+    # Made-up credentials.
+    secret = "x8Kq29fLmz01"
+    for declaration in (
+        'password: str = "{}"', 'passphrase: String = "{}"', 'val password: String? = "{}"', 'password:string="{}"',
+        "const PASSWORD: &'static str = \"{}\";", "password: Optional[List[str]] = '{}'", 'let token: string | null = "{}"',
+        'f(user: str, password: str = "{}", n: int = 3)', 'run: PASSWORD="{}"', "password: {}",
+    ):
+        text = declaration.format(secret)
+        assert [text[a:b] for a, b in secret_scan.assigned_literals(text)] == [secret], declaration
+    assert secret_scan.assigned_literals('city: str = "x8Kq29fLmz01"\ndef f(password: str): pass') == []
+    text = "token: eDhLcTI5ZkxtejAx= # padded"
+    assert [text[a:b] for a, b in secret_scan.assigned_literals(text)] == ["eDhLcTI5ZkxtejAx="]
+
+
 def spelled_out(pattern):
     """Texts that a signature matches: every choice it gives, without its optional parts."""
     pattern = re.sub(r"\[(.).*?\]\+?", r"\1", re.sub(r"[^()]\?", "", pattern))
