@@ -261,6 +261,14 @@ def test_learned_operators_take_odd_rows(spark, rows):
     assert len(likely) == len(rows) and (likely.score < 0).all() and (likely.n_known == likely.n_tokens).all()
 
 
+def test_every_declared_language_is_learned(spark):
+    """Made-up languages, each with letters of its own; the last ones are declared least."""
+    rows = [(f"l{i:03}", " ".join(chr(0x4E00 + 20 * i + k) * 3 for k in range(12))) for i in range(205) for _ in range(3 if i < 200 else 2)]
+    docs = table(spark, [(n, text, lang, "a") for n, (lang, text) in enumerate(rows)])
+    found = language.identify(docs, F.col("lang"), F.col("source")).select("doc.lang", "found.*").collect()
+    assert len(found) == len(rows) and all(r["lang"] == r["language"] == r["from_text"] for r in found)
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     assert line_dedup.drop_shared_lines(docs).count() == 0
