@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedvet.llm import (
     decontaminate,
+    exact_copies,
     jaccard_join,
     language,
     language_model,
@@ -137,3 +138,9 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return jaccard_join.link_similar(table(spark, tables, "documents"), size=3, part=9, whole=10)
+
+
+def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which document stays of those with equal texts: the one with the largest doc_id."""
+    found = exact_copies.find_copies(table(spark, tables, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
