@@ -17,6 +17,7 @@ from feedvet.llm import (
     quality,
     secret_scan,
     topk_search,
+    whitening,
 )
 
 
@@ -144,3 +145,16 @@ def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Which document stays of those with equal texts: the one with the largest doc_id."""
     found = exact_copies.find_copies(table(spark, tables, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The first four decorrelated components of each vector, a row for each vector and component."""
+    vectors = table(spark, tables, "embeddings")
+    learned = whitening.fit(vectors, components=4, scale=256)
+    white = whitening.whiten(vectors, learned).where("found IS NOT NULL")
+    rows = white.select("row.vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened"))
+    shares = F.array(*[F.lit(float(share)) for share in learned.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(learned.rows).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(learned.identity_error).cast("double").alias("identity_error"),
+    )
