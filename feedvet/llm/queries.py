@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from feedvet.llm import (
     mixing,
     quality,
     secret_scan,
+    token_alignment,
     topk_search,
     whitening,
 )
@@ -158,3 +162,17 @@ def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(learned.rows).cast("long").alias("n"), "deviation", "whitened",
         F.get(shares, "at").alias("explained"), F.lit(learned.identity_error).cast("double").alias("identity_error"),
     )
+
+
+def token_alignments(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies line up in each document.
+
+    ``tokenizers`` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    first, second = (folder / "byte_bpe_50k.json").read_text("utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
+    found = token_alignment.align(table(spark, tables, "documents"), first, second)
+    return found.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
