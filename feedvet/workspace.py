@@ -44,6 +44,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write a table below the checkpoint root and read it from there, so that it is computed once.
+
+    It takes no executor's memory, and outlives executors.
+    """
+    path = scratch(df.sparkSession, name)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
