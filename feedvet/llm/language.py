@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvet.llm.words import mix, pieces
+from feedvet.workspace import stored
 
 BINS = 1 << 15
 UNKNOWN = "und"  # no language: nothing to read, or letters unlike any language learned
@@ -127,7 +128,7 @@ def identify(
     names = F.array(*map(F.lit, [*languages, UNKNOWN]))
     scored = rows.withColumn("likelihoods", likelihoods("text"))
     guess = F.coalesce(F.array_position("likelihoods", F.array_max("likelihoods")), F.lit(size)).cast("int") - 1
-    counted = scored.groupBy("suffix", "host", "declared", guess.alias("guess")).count().persist()
+    counted = stored(scored.groupBy("suffix", "host", "declared", guess.alias("guess")).count(), "languages")
 
     # How declarations relate to languages; the last row is for documents that declare none.
     number = {language: i for i, language in enumerate(languages)}

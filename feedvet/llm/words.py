@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20  # texts are handled in pieces of about this size, to bound memory
+PIECE_BYTES = 256 << 10  # texts are handled in pieces of about this size, to bound memory
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 #: What kind of word a byte belongs to; 0: it stands between words.  A word ends where the kind changes.
