@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACES = "\\x20\\x09\\x0A\\x0B\\x0C\\x0D"
+SPACES = " \t\n\v\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def line_key(line: Column) -> Column:
     """What two lines must have in common to be the same: the line stripped, A-Z as a-z."""
-    return F.translate(F.regexp_replace(line, f"^[{SPACES}]+|[{SPACES}]+\\z", ""), UPPER, LOWER)
+    return F.translate(F.btrim(line, F.lit(SPACES)), UPPER, LOWER)
 
 
 def text_lines(text: Column) -> Column:
