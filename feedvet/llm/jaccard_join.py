@@ -13,6 +13,7 @@ group of near copies doesn't cost the square of its size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from feedvet.workspace import scratch
 
 COMMON = 1 << 18  # shingles known to be frequent
 PRINT = 16  # 64-bit numbers in a document's print
+SHORT_PRINT = 4
 ORDERS = (0x51ED2701, 0x2545F491, 0x6C078965)
 
 
@@ -169,6 +171,9 @@ def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5)
         .select("shingle", "node", "n", "place", "hub", "group", F.coalesce("component", "hub").alias("hub_group"))
     )
     placed = _stored(placed, "placed")
+    # Short prints go along where anything is apart, so that a passage which many documents share makes few pairs.
+    unsettled = placed.where("`group` <> hub_group").select("shingle").distinct()
+    placed = _stored(placed.join(unsettled, "shingle", "left_semi").join(prints.select("node", _folded(F.col("print")).alias("print")), "node"), "unsettled")
     a, b = placed.where("`group` <> hub_group").alias("a"), placed.alias("b")
     left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     apart = a.join(
@@ -177,7 +182,8 @@ def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5)
         & (F.col("a.group") != F.col("b.group"))
         & ((F.col("a.node") < F.col("b.node")) | (F.col("b.group") == F.col("b.hub_group")))
         & similar.sizes_fit(F.col("a.n"), F.col("b.n"))
-        & similar.enough(left, F.col("a.n"), F.col("b.n")),
+        & similar.enough(left, F.col("a.n"), F.col("b.n"))
+        & similar.not_too_different(_different_bits(F.col("a.print"), F.col("b.print"), SHORT_PRINT), F.col("a.n"), F.col("b.n")),
     ).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
     more = _verified(_similar_prints(apart, prints, similar), texts, size, similar, common)
     groups = components(links.unionByName(more))
@@ -189,6 +195,16 @@ def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5)
     )
 
 
+def _different_bits(a: Column, b: Column, size: int = PRINT) -> Column:
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(size))
+
+
+def _folded(print_: Column) -> Column:
+    """A short print, whose bits differ no more than the sets do either."""
+    numbers = [F.get(print_, F.lit(i)) for i in range(PRINT)]
+    return F.array(*[reduce(Column.bitwiseXOR, numbers[i::SHORT_PRINT]) for i in range(SHORT_PRINT)])
+
+
 def _similar_prints(pairs: DataFrame, prints: DataFrame, similar: _Similarity) -> DataFrame:
     """Leave out pairs whose sizes or prints show that they can't be similar; sizes first, as prints are long."""
     for side in ("a", "b"):
@@ -196,8 +212,7 @@ def _similar_prints(pairs: DataFrame, prints: DataFrame, similar: _Similarity) -
     pairs = pairs.where(similar.sizes_fit(F.col("n_a"), F.col("n_b")))
     for side in ("a", "b"):
         pairs = pairs.join(prints.select(F.col("node").alias(side), F.col("print").alias(f"print_{side}")), side)
-    bits = sum(F.bit_count(F.get("print_a", F.lit(i)).bitwiseXOR(F.get("print_b", F.lit(i)))) for i in range(PRINT))
-    sizes = F.col("n_a"), F.col("n_b")
+    bits, sizes = _different_bits(F.col("print_a"), F.col("print_b")), (F.col("n_a"), F.col("n_b"))
     return _stored(pairs.where(similar.not_too_different(bits, *sizes)).select("a", "b"), "pairs")
 
 
