@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from feedvet.workspace import scratch
+from feedvet.workspace import stored
 
 TRIE_BYTES = 96 << 20  # text that a trie may hold; beyond it, whole subtrees leave for another pass
 BATCH_BYTES = 4 << 20
@@ -137,11 +137,9 @@ def _owners(texts: DataFrame, largest: bool, limit: int) -> DataFrame:
     found, tasks = [], None
     while True:
         dealt = waiting.repartition(*([tasks] if tasks else []), "length", "digest").select("text", "owner", "copies")
-        path = scratch(spark, "copies")
-        dealt.mapInArrow(lambda batches: _collapse(batches, limit, largest, finish=True), schema).write.parquet(path)
-        stored = spark.read.parquet(path)
-        found.append(stored.where("text IS NULL").select("digest", "owner", "copies"))
-        waiting = stored.where("text IS NOT NULL")
+        merged = stored(dealt.mapInArrow(lambda batches: _collapse(batches, limit, largest, finish=True), schema), "copies")
+        found.append(merged.where("text IS NULL").select("digest", "owner", "copies"))
+        waiting = merged.where("text IS NOT NULL")
         if waiting.isEmpty():
             break
         tasks = 4 * (tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))  # fewer texts a task

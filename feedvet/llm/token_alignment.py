@@ -19,12 +19,12 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from functools import cache
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import zstandard
@@ -33,14 +33,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedvet.llm.words import pieces
-from feedvet.workspace import scratch
+from feedvet.workspace import stored
 
-PIECE_BYTES = 512 << 10
+PIECE_BYTES = 256 << 10
 SEGMENT = 1 << 16  # characters after which a text is cut at the next place that no token spans
 UNBROKEN = 1 << 18  # characters without such a place that the faster library can surely take
-RUN_RECORDS = 1 << 21  # links that a task sorts at a time
+RUN_RECORDS = 1 << 20  # records that a task sorts at a time
 DEALS = 32  # parts of the second vocabulary that are counted apart
 FAN_IN = 256  # runs merged at a time
+ROWS = 256  # documents whose links are looked at together
 RECORD = np.dtype([("pair", "<i8"), ("links", "<i8")])
 
 # How a byte-level vocabulary splits text before it merges bytes.
@@ -67,11 +68,15 @@ def byte_level(file: str) -> Tokens:
         raise ValueError("the tokens of a byte-level vocabulary must be numbered in the order of their merges")
     ranks = {token: i for token, i in ranks.items() if i < 256 + len(model["merges"])}
     fast = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    slow = Tokenizer.from_str(file)
-    slow.encode_special_tokens = True
+
+    @cache
+    def slow() -> Tokenizer:
+        loaded = Tokenizer.from_str(file)
+        loaded.encode_special_tokens = True
+        return loaded
 
     def one(text: str) -> list[int]:
-        return fast.encode_ordinary(text) if len(text) < UNBROKEN else slow.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text) if len(text) < UNBROKEN else slow().encode(text, add_special_tokens=False).ids
 
     return Tokens([token for token, _ in sorted(ranks.items(), key=itemgetter(1))], lambda texts: [one(text) for text in texts])
 
@@ -123,7 +128,7 @@ class Aligner:
         return out
 
     def align(self, texts: list[str | None]) -> pa.RecordBatch:
-        """``n_first``, ``n_second``, ``groups`` and ``links`` of each text, as :func:`align` describes them."""
+        """For each text what :func:`align` returns of it, and ``links``: its linked pairs, as compressed records sorted by pair."""
         (a, n_a), (b, n_b) = self._encode(texts)
         ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         at_a, at_b = np.zeros(ends_a[-1] + 1 if len(a) else 1, bool), np.zeros(ends_b[-1] + 1 if len(b) else 1, bool)
@@ -144,13 +149,24 @@ class Aligner:
         sizes = np.concatenate([[0], np.cumsum(used.sum(axis=1))])
         offsets = np.concatenate([[0], sizes[np.cumsum(n_a + n_b)]]).astype(np.int32)
         groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(written[used]))
-        starts = np.concatenate([[0], np.searchsorted(last_b, to_b)]).astype(np.int32)
-        links = pa.ListArray.from_arrays(pa.array(starts), pa.array(b[last_b] << 32 | a[last_a]))
-        return pa.RecordBatch.from_arrays([pa.array(n_a), pa.array(n_b), groups, links], names=["n_first", "n_second", "groups", "links"])
+        starts = np.concatenate([[0], np.searchsorted(last_b, to_b)])
+        pairs, pack = b[last_b] << 32 | a[last_a], zstandard.ZstdCompressor(1).compress
+        links = [pack(_records(*np.unique(pairs[low:high], return_counts=True)).tobytes()) for low, high in pairwise(starts)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(n_a), pa.array(n_b), pa.array(np.diff(starts)), groups, pa.array(links, pa.binary())],
+            names=["n_first", "n_second", "n_groups", "groups", "links"],
+        )
+
+
+def _records(pairs: np.ndarray, links: np.ndarray) -> np.ndarray:
+    out = np.empty(len(pairs), RECORD)
+    out["pair"], out["links"] = pairs, links
+    return out
 
 
-def _packed(records: np.ndarray) -> bytes:
-    return zstandard.compress(records.tobytes(), 1)
+def _unpacked(runs: pa.Array) -> list[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(unpack(run), RECORD) for run in runs.to_pylist()]
 
 
 def _read(run: bytes) -> Iterator[tuple[int, int]]:
@@ -167,33 +183,33 @@ def _merged(runs: list[bytes]) -> Iterator[tuple[int, int]]:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the links of documents by pair, second token first, and write them in runs by second token."""
-    waiting, held = [], 0
+    """Sort the records of many documents by pair, second token first, and write them in runs by second token."""
+    waiting = []
 
     def flush() -> pa.RecordBatch:
         # Documents of a run that share a pair make one record, so a pair that all of them have weighs no more than others.
-        pairs, links = np.unique(np.concatenate(waiting), return_counts=True)
-        deal, out = (pairs >> 32) % DEALS, []
-        for i in np.unique(deal):
-            records = np.empty((deal == i).sum(), RECORD)
-            records["pair"], records["links"] = pairs[deal == i], links[deal == i]
-            out.append((i, _packed(records)))
-        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in out], pa.int32()), pa.array([r for _, r in out], pa.binary())], names=["deal", "run"])
+        records = np.sort(np.concatenate(waiting), order="pair")
+        begins = np.flatnonzero(np.diff(records["pair"], prepend=-1))
+        records = _records(records["pair"][begins], np.add.reduceat(records["links"], begins))
+        deals = (records["pair"] >> 32) % DEALS
+        pack, own = zstandard.ZstdCompressor(1).compress, np.unique(deals)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(own, pa.int32()), pa.array([pack(records[deals == i].tobytes()) for i in own], pa.binary())], names=["deal", "run"]
+        )
 
     for batch in batches:
-        for part in range(0, batch.num_rows, 256):
-            links = batch.column(0).slice(part, 256).flatten().to_numpy(zero_copy_only=False)
-            waiting, held = [*waiting, links], held + len(links)
-            if held > RUN_RECORDS:
+        for part in range(0, batch.num_rows, ROWS):
+            waiting += [own for own in _unpacked(batch.column(0).slice(part, ROWS)) if len(own)]
+            if sum(map(len, waiting)) > RUN_RECORDS:
                 yield flush()
-                waiting, held = [], 0
-    if held:
+                waiting = []
+    if waiting:
         yield flush()
 
 
 def _one_run(runs: pa.Table) -> pa.Table:
     records = np.fromiter(_merged(runs["run"].to_pylist()), RECORD)
-    return pa.table({"deal": runs["deal"][:1], "run": pa.array([_packed(records)], pa.binary())})
+    return pa.table({"deal": runs["deal"][:1], "run": pa.array([zstandard.compress(records.tobytes(), 1)], pa.binary())})
 
 
 def _counts(runs: pa.Table) -> pa.Table:
@@ -208,13 +224,10 @@ def _counts(runs: pa.Table) -> pa.Table:
 
 
 def count_pairs(links: DataFrame) -> DataFrame:
-    """``pair``, its number of ``links`` and whether it is the ``best`` of its second token (ties are), from lists of pairs."""
-    spark = links.sparkSession
+    """``pair``, its number of ``links`` and whether it is the ``best`` of its second token (ties are), from the records of documents."""
     runs = links.select("links").mapInArrow(_runs, "deal int, run binary")
     while True:
-        path = scratch(spark, "runs")
-        runs.write.parquet(path)
-        runs = spark.read.parquet(path)
+        runs = stored(runs, "runs")
         most = runs.groupBy("deal").count().agg(F.max("count")).first()[0] or 0
         if most <= FAN_IN:
             return runs.groupBy("deal").applyInArrow(_counts, "pair bigint, links bigint, best boolean")
@@ -238,7 +251,6 @@ def align(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     give back, has no tokens and counts nowhere.  Repeated rows count each time.  Long texts are encoded in parts, cut
     where no token can span; only a text without a single space between words is encoded at once.
     """
-    spark = docs.sparkSession
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level(first), sentence_pieces(second))
@@ -249,21 +261,21 @@ def align(docs: DataFrame, first: str, second: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(piece)), *found.columns], names=["doc_id", *found.schema.names])
                 at += len(piece)
 
-    path = scratch(spark, "tokens")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_first bigint, n_second bigint, groups string, links array<bigint>"
-    docs.select("doc_id", "text").mapInArrow(encode, schema).write.option("compression", "zstd").parquet(path)
-    stored = spark.read.parquet(path)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_first bigint, n_second bigint, n_groups bigint, groups string, links binary"
+    aligned = stored(docs.select("doc_id", "text").mapInArrow(encode, schema), "tokens", compression="zstd")
 
-    counts = count_pairs(stored).toArrow().sort_by("pair")  # no more rows than both vocabularies have bytes
+    counts = count_pairs(aligned).toArrow().sort_by("pair")  # no more rows than both vocabularies have bytes
     pairs, links, best = (counts[name].to_numpy() for name in ("pair", "links", "best"))
 
     @F.arrow_udf("struct<n_best: bigint, count_sum: bigint>")
     def counted(own: pa.Array) -> pa.Array:
-        at = np.searchsorted(pairs, own.flatten().to_numpy(zero_copy_only=False))
-        ends = np.cumsum(pc.list_value_length(own).to_numpy(zero_copy_only=False))
-        sums = [np.diff(np.concatenate([[0], np.cumsum(of[at], dtype=np.int64)])[np.concatenate([[0], ends])]) for of in (best, links)]
+        sums = np.zeros((2, len(own)), np.int64)
+        for low in range(0, len(own), ROWS):
+            for i, records in enumerate(_unpacked(own.slice(low, ROWS)), low):
+                at = np.searchsorted(pairs, records["pair"])
+                sums[:, i] = records["links"][best[at]].sum(), (links[at] * records["links"]).sum()
         return pa.StructArray.from_arrays([pa.array(s) for s in sums], ["n_best", "count_sum"])
 
-    return stored.select(
-        "doc_id", "n_first", "n_second", "groups", F.size("links").cast("long").alias("n_groups"), counted("links").alias("counted")
+    return aligned.select(
+        "doc_id", "n_first", "n_second", "n_groups", "groups", counted("links").alias("counted")
     ).select("doc_id", "n_first", "n_second", "n_groups", "groups", "counted.*")

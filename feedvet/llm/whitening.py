@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedvet.workspace import scratch
+from feedvet.workspace import stored
 
 LARGEST = 2**48  # components of this size or more, once scaled, count as not finite
 EXACT = 2**62
@@ -63,11 +63,9 @@ class Whitening:
 
 def _different(vectors: DataFrame, column: str, scale: int) -> DataFrame:
     """Each different vector once, of the length that most of them have (the longer one in a tie)."""
-    path = scratch(vectors.sparkSession, "vectors")
-    vectors.select(whole_numbers(F.col(column), scale).alias("x")).where("x IS NOT NULL").distinct().write.parquet(path)
-    stored = vectors.sparkSession.read.parquet(path)
-    usual = stored.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return stored.where(F.size("x") == (usual["length"] if usual else 0))
+    different = stored(vectors.select(whole_numbers(F.col(column), scale).alias("x")).where("x IS NOT NULL").distinct(), "vectors")
+    usual = different.groupBy(F.size("x").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return different.where(F.size("x") == (usual["length"] if usual else 0))
 
 
 def _squares(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
