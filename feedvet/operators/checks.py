@@ -26,6 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedvet.operators.keywords import REFERENCE, refuse_unsupported, target
+from feedvet.operators.keywords import nested as inner_schemas
+from feedvet.operators.nested import Nested, quoted_numbers_sql
 from feedvet.operators.parse import Members, barrier, expose_members
 from feedvet.sources.documents import contract_document
 
@@ -41,15 +44,9 @@ KEYWORD_CATEGORY = {
 }
 OTHER_CATEGORY = "OTHER_VALIDATION"
 
-# Keywords that only describe a schema and never reject an instance.
-ANNOTATIONS = {"title", "description", "default", "$schema", "id", "definitions", "examples"}
-SUPPORTED = {
-    "type", "enum", "pattern", "minLength", "maxLength",
-    "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf",
-    "required", "properties", "additionalProperties", "minProperties", "maxProperties",
-    "minItems", "maxItems", "uniqueItems",
-    "allOf", "anyOf", "oneOf", "not", "$ref",
-}
+# Keywords about list elements, freely named keys and keys that call for others.  A contract with any of them is
+# applied by :mod:`feedvet.operators.nested`; others are compiled to rules over a few members, which is faster.
+NESTED_KEYWORDS = {"items", "additionalItems", "patternProperties", "dependencies"}
 
 VIOLATION_TYPE = T.StructType(
     [
@@ -173,55 +170,28 @@ def _double_literal(number: Any) -> str:
 class Contract:
     """A JSON Schema draft 4 document compiled to :class:`Rule` columns.
 
-    Unknown validation keywords raise when the contract is built, before any job runs.
+    Keywords that can't be applied raise when the contract is built, before any job runs.
     """
 
     def __init__(self, document: dict | str, deep: bool = False):
         self.document = contract_document(document)
         self.deep = deep
-        self._check(self.document, "")
+        refuse_unsupported(self.document)
+        self.nested = self._is_nested(self.document)
+
+    def _is_nested(self, schema: dict) -> bool:
+        schema = self._resolve(schema)
+        free = isinstance(schema.get("additionalProperties"), dict) and schema["additionalProperties"]
+        return bool(free or NESTED_KEYWORDS & set(schema)) or any(
+            self._is_nested(part) for key, part in inner_schemas(schema) if key != "definitions"
+        )
 
     # -- loading ---------------------------------------------------------------------------
     def _resolve(self, schema: Any) -> Any:
-        seen = set()
-        while isinstance(schema, dict) and "$ref" in schema:
-            ref = schema["$ref"]
-            if not isinstance(ref, str) or not ref.startswith("#"):
-                raise ValueError(f"only local references are supported, got {ref!r}")
-            if ref in seen:
-                raise ValueError(f"recursive reference {ref!r} is not supported")
-            seen.add(ref)
-            target: Any = self.document
-            for token in [t for t in ref[1:].split("/") if t]:
-                token = token.replace("~1", "/").replace("~0", "~")
-                if not isinstance(target, dict) or token not in target:
-                    raise ValueError(f"unresolvable reference {ref!r}")
-                target = target[token]
-            schema = target
+        while isinstance(schema, dict) and REFERENCE in schema:
+            schema = target(self.document, schema[REFERENCE])
         return schema
 
-    def _check(self, schema: Any, where: str) -> None:
-        schema = self._resolve(schema)
-        if isinstance(schema, bool):
-            return
-        if not isinstance(schema, dict):
-            raise ValueError(f"schema at {where or '/'} must be an object")
-        unknown = set(schema) - SUPPORTED - ANNOTATIONS
-        if unknown:
-            raise ValueError(f"unsupported keywords at {where or '/'}: {sorted(unknown)}")
-        for key, sub in schema.get("properties", {}).items():
-            self._check(sub, f"{where}/properties/{key}")
-        ap = schema.get("additionalProperties", True)
-        if not isinstance(ap, bool) and ap != {}:
-            raise ValueError("additionalProperties must be a boolean or an empty schema")
-        for kw in ("allOf", "anyOf", "oneOf"):
-            for i, sub in enumerate(schema.get(kw, [])):
-                self._check(sub, f"{where}/{kw}/{i}")
-        if "not" in schema:
-            self._check(schema["not"], f"{where}/not")
-        if "multipleOf" in schema and not Decimal(str(schema["multipleOf"])) > 0:
-            raise ValueError("multipleOf must be greater than 0")
-
     # -- compiling -------------------------------------------------------------------------
     def paths(self) -> list[tuple[str, ...]]:
         """Every JSON member path the rules look at (the root is the empty path)."""
@@ -465,6 +435,7 @@ def validate(
     doc: str = "doc",
     deep: bool = False,
     members: Members | None = None,
+    line: str = "line",
 ) -> DataFrame:
     """Apply a whole contract to parsed documents.
 
@@ -472,9 +443,12 @@ def validate(
     found, bound, value), ``violation_count``, one count per error category
     (``type_error``, ``field_missing``, ``value_error``, ``other_validation``) and ``invalid``.
     Columns that a later step does not use are pruned by the optimizer, so counting-only
-    jobs never build the violation array.
+    jobs never build the violation array.  A contract about lists or freely named keys also reads the
+    text in ``line``, as a parsed document doesn't keep how its numbers were written.
     """
     compiled = _compiled(contract, deep)
+    if compiled.nested:
+        return _validate_nested(df, compiled, doc, line)
     df, members = with_members(df, compiled, doc, members)
     df, rules = materialize(df, compiled, compiled.rules(members), members.prefix)
     by_cat = {c: [r for r in rules if r.category == c] for c in CATEGORIES}
@@ -490,38 +464,46 @@ def validate(
     )
 
 
-def _selected_rules(df: DataFrame, contract, keep, doc: str = "doc") -> DataFrame:
-    compiled = _compiled(contract)
-    df, members = with_members(df, compiled, doc, None)
-    df, rules = materialize(df, compiled, compiled.rules(members), members.prefix)
-    rules = [r for r in rules if keep(r)]
-    return df.select("*", violations_column(rules).alias("violations"))
+def _validate_nested(df: DataFrame, compiled: Contract, doc: str, line: str) -> DataFrame:
+    """:func:`validate` for contracts about values at any depth."""
+    root = f"_n{_PREFIX_COUNTER[0]}"
+    _PREFIX_COUNTER[0] += 1
+    df = barrier(df, [(root, f"IF(`{doc}` IS NULL, NULL, try_parse_json({quoted_numbers_sql(f'`{line}`')}))")])
+    found = Nested(compiled.document, compiled.deep, category_of).violations(compiled.document, f"`{root}`", "''")
+    df = barrier(df, [("violations", f"IF(`{root}` IS NULL, {_EMPTY_VIOLATIONS}, {found})")]).drop(root)
+    counts = {c.lower(): f"CAST(size(filter(violations, v -> v.category = '{c}')) AS BIGINT)" for c in CATEGORIES}
+    return df.selectExpr(
+        "*", "CAST(size(violations) AS BIGINT) AS violation_count", *[f"{n} AS {name}" for name, n in counts.items()], "size(violations) > 0 AS invalid"
+    )
 
 
-def _keyword_rules(df: DataFrame, contract, keyword: str, doc: str = "doc") -> DataFrame:
-    return _selected_rules(df, contract, lambda r: r.keyword == keyword, doc)
+def _only(df: DataFrame, contract, test: str, doc: str, line: str) -> DataFrame:
+    """Add ``violations``: those of a contract for which a test on ``v`` holds."""
+    compiled = _compiled(contract)
+    checked = _validate_nested(df, compiled, doc, line)
+    return checked.select(*[F.col(c) for c in df.columns], F.expr(f"filter(violations, v -> {test})").alias("violations"))
 
 
-def check_required(df: DataFrame, contract, doc: str = "doc") -> DataFrame:
+def check_required(df: DataFrame, contract, doc: str = "doc", line: str = "line") -> DataFrame:
     """Violations of ``required`` only: lines whose object lacks a required key."""
-    return _keyword_rules(df, contract, "required", doc)
+    return _only(df, contract, "v.keyword = 'required'", doc, line)
 
 
-def check_type(df: DataFrame, contract, doc: str = "doc") -> DataFrame:
+def check_type(df: DataFrame, contract, doc: str = "doc", line: str = "line") -> DataFrame:
     """Violations of ``type`` only, with no coercion."""
-    return _keyword_rules(df, contract, "type", doc)
+    return _only(df, contract, "v.keyword = 'type'", doc, line)
 
 
-def check_pattern(df: DataFrame, contract, doc: str = "doc") -> DataFrame:
+def check_pattern(df: DataFrame, contract, doc: str = "doc", line: str = "line") -> DataFrame:
     """Violations of ``pattern`` only (unanchored search, strings only)."""
-    return _keyword_rules(df, contract, "pattern", doc)
+    return _only(df, contract, "v.keyword = 'pattern'", doc, line)
 
 
-def check_range(df: DataFrame, contract, doc: str = "doc") -> DataFrame:
+def check_range(df: DataFrame, contract, doc: str = "doc", line: str = "line") -> DataFrame:
     """Violations of ``minimum`` and ``maximum`` (inclusive unless exclusive), numbers only."""
-    return _selected_rules(df, contract, lambda r: r.keyword in ("minimum", "maximum"), doc)
+    return _only(df, contract, "v.keyword IN ('minimum', 'maximum')", doc, line)
 
 
-def check_constraints(df: DataFrame, contract, doc: str = "doc") -> DataFrame:
-    """Violations of every keyword outside the five core ones (enum, lengths, multipleOf, ...)."""
-    return _selected_rules(df, contract, lambda r: r.category == OTHER_CATEGORY, doc)
+def check_constraints(df: DataFrame, contract, doc: str = "doc", line: str = "line") -> DataFrame:
+    """Violations of every keyword outside the five core ones (enum, lengths, multipleOf, list keywords, ...)."""
+    return _only(df, contract, f"v.category = '{OTHER_CATEGORY}'", doc, line)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvet.operators.checks import CATEGORIES, Contract, classify, validate, with_members
-from feedvet.operators.parse import parse_lines
+from feedvet.operators.parse import expose_members, parse_lines
 from feedvet.operators.records import extract_typed, record_paths
 from feedvet.sources.documents import OutputRecord
 
@@ -44,10 +44,12 @@ def check_lines(
     """
     compiled = contract if isinstance(contract, Contract) else Contract(contract, deep=deep)
     parsed = parse_lines(lines, line_col)
-    parsed, members = with_members(
-        parsed, compiled, "doc", None, extra=record_paths(record, line_fields), line=line_col
-    )
-    checked = validate(parsed, compiled, members=members)
+    paths = record_paths(record, line_fields)
+    if compiled.nested:
+        parsed, members = expose_members(parsed, paths, "doc", prefix="_r", line=line_col)
+    else:
+        parsed, members = with_members(parsed, compiled, "doc", None, extra=paths, line=line_col)
+    checked = validate(parsed, compiled, members=members, line=line_col)
     typed = extract_typed(checked, record, line_fields, members=members)
     return typed.withColumn(
         "status", status_column(F.col("doc"), F.col("invalid"), F.col("failure_field"))

@@ -2,7 +2,8 @@
 
 A folder of tables holds ``reading_lines`` (one row per delivered line), ``schema_docs`` (the
 contracts and output records a run takes), ``loaded_daily`` (the clean table of earlier loads)
-and ``registered_years`` (the catalog's year partitions).
+and ``registered_years`` (the catalog's year partitions).  ``report_lines`` is a second feed, whose lines hold lists and
+nested objects, and ``submitted_contracts`` are contracts handed in for checking.
 """
 
 from __future__ import annotations
@@ -35,12 +36,15 @@ STRICT_CONTRACT = 102
 EMPTY_CONTRACT = 103
 FLAGS_CONTRACT = 104
 STANDARD_RECORD = 201
+REPORT_CONTRACT = 301
 FEED_RECORD = 202
 
 LINES = "reading_lines"
 DOCUMENTS = "schema_docs"
 LOADED = "loaded_daily"
 REGISTERED = "registered_years"
+REPORTS = "report_lines"
+SUBMITTED = "submitted_contracts"
 
 
 def feed_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,6 +59,16 @@ def record(spark: SparkSession, tables: str, doc_id: int = STANDARD_RECORD) -> O
     return output_record(read_document(spark, table_path(tables, DOCUMENTS), doc_id, KIND_RECORD))
 
 
+def report_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of the second feed: station reports with hourly temperatures."""
+    return read_feed(spark, table_path(tables, REPORTS))
+
+
+def report_contract(spark: SparkSession, tables: str) -> Contract:
+    """The second feed's own contract; every part of a report is checked, also after other failures."""
+    return Contract(read_document(spark, table_path(tables, SUBMITTED), REPORT_CONTRACT), deep=True)
+
+
 def loaded(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, LOADED))
 

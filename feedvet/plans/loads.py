@@ -20,7 +20,7 @@ from feedvet.operators.sinks import (
     write_partitioned,
     write_text,
 )
-from feedvet.plans import feed
+from feedvet.plans import feed, replay
 from feedvet.plans.etl import RUN_COUNTERS, counters_frame, run_etl
 from feedvet.plans.reports import malformed_lines
 from feedvet.workspace import cut_lineage, scratch
@@ -104,6 +104,25 @@ def ingest_strict_contract(spark: SparkSession, tables: str) -> DataFrame:
     return read_clean(spark, out)
 
 
+def ingest_nested_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the station reports, whose lines hold lists and nested objects, under their own contract; read back."""
+    out = scratch(spark, "reports")
+    contract, record = feed.report_contract(spark, tables), feed.record(spark, tables)
+    run_etl(spark, feed.report_lines(spark, tables), out, record, contract, line_fields=feed.STATION_FIELDS, table="station_reports")
+    return read_clean(spark, out)
+
+
+def replay_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the feed under the strict contract, then run what it rejected again under the standard one.
+
+    Returns the loaded records with the run that loaded them, 1 or 2.
+    """
+    root, record = scratch(spark, "replay"), feed.record(spark, tables)
+    replay.load(feed.feed_lines(spark, tables), root, feed.contract(spark, tables, feed.STRICT_CONTRACT), record, feed.STATION_FIELDS)
+    replay.replay(spark, root, feed.contract(spark, tables), record, feed.STATION_FIELDS)
+    return replay.loaded(spark, root, record)
+
+
 def rerun_into(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Run the standard ingestion into an existing output folder; read back what it holds."""
     _run(spark, tables, output)

@@ -17,18 +17,21 @@ from pyspark.sql import types as T
 
 from feedvet.functions.json import json_type, member, object_keys
 from feedvet.functions.text import is_blank
-from feedvet.operators import quality
-from feedvet.operators.checks import Contract, materialize, with_members
+from feedvet.operators import keywords, quality
+from feedvet.operators.checks import Contract, materialize, validate, with_members
 from feedvet.operators.parse import parse_lines
 from feedvet.operators.quality import explode_violations, status_column
 from feedvet.operators.reconcile import audit_partitions, compare_station_days
 from feedvet.operators.records import extract_typed, record_paths
 from feedvet.plans import feed
 from feedvet.plans.feed import STATION_FIELDS
+from feedvet.sources.documents import KIND_CONTRACT
+from feedvet.sources.lines import table_path
 
 # Python functions of this module run on executors; ship them with the job instead of
 # requiring the package to be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(keywords)
 
 KEY_COLS = ("source_file", "byte_offset")
 
@@ -358,3 +361,18 @@ def partition_registry_audit(spark: SparkSession, tables: str) -> DataFrame:
 def reconcile_table_with_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Per station-day, valid feed lines against loaded rows: never loaded, without a source, or disagreeing."""
     return compare_station_days(feed.valid_readings(feed.checked(spark, tables)), feed.loaded(spark, tables))
+
+
+def nested_contract_violations(spark: SparkSession, tables: str) -> DataFrame:
+    """Every value inside a station report that breaks the reports' contract, with its place and the keyword."""
+    checked = validate(parse_lines(feed.report_lines(spark, tables)), feed.report_contract(spark, tables))
+    broken = F.array_distinct(F.transform("violations", lambda v: F.struct(v["pointer"].alias("pointer"), v["keyword"].alias("keyword"))))
+    return checked.where("invalid").select(*KEY_COLS, F.inline(broken))
+
+
+def contract_keyword_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """The keywords of every contract on file and whether runs support them; a run refuses a contract that has others."""
+    known = spark.read.parquet(table_path(tables, feed.DOCUMENTS)).where(F.col("kind") == KIND_CONTRACT).select("doc_id", "body")
+    submitted = spark.read.parquet(table_path(tables, feed.SUBMITTED)).select("doc_id", "body")
+    listed = F.udf(keywords.document_keywords, "array<struct<keyword: string, uses: bigint, supported: boolean>>")
+    return known.unionAll(submitted).select("doc_id", F.inline(listed("body")))
