@@ -19,7 +19,7 @@ from feedvet.functions.numbers import beyond_sql, exact_form_sql, not_multiple_s
 from feedvet.operators.keywords import REFERENCE, target
 
 # A code point that Unicode keeps for internal use, so no text begins with it.
-MARK = "﷐"
+MARK = "\ufdd0"
 # All up to the next number outside of quotes, and that number.
 _TO_NUMBER = r'\\G((?>[^"0-9-]++|"(?>[^"\\\\]++|\\\\.)*+")*+)(-?[0-9][-+.0-9eE]*+)'
 
