@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedvet.llm.components import components
-from feedvet.llm.words import Words, mix, pieces, runs
-from feedvet.workspace import scratch
+from feedvet.llm.words import Words, mix, pieces, runs, small_batches
+from feedvet.workspace import stored
 
 COMMON = 1 << 18  # shingles known to be frequent
+COUNTED_TOGETHER = 10_000  # documents
 PRINT = 16  # 64-bit numbers in a document's print
 SHORT_PRINT = 4
 ORDERS = (0x51ED2701, 0x2545F491, 0x6C078965)
@@ -43,23 +44,31 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
 def common_shingles(docs: DataFrame, size: int, share: float = 0.0003) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles over all documents, sorted by hash, with their counts.
 
-    A batch reports the shingles that ``share`` of its documents have, so any shingle of that share
-    overall is reported somewhere.  The result only shapes the orders: links never depend on it.
+    A task reports the shingles that ``share`` of some ``COUNTED_TOGETHER`` documents in a row have, so any shingle
+    of that share overall is reported somewhere.  The result only shapes the orders: links never depend on it.
     """
 
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        least = int(np.ceil(max(3, share * len(sets))))
+        seen = np.concatenate([np.zeros(0, np.uint64), *sets])
+        sets.clear()
+        seen.sort()
+        found = np.unique(seen[: max(0, len(seen) - least + 1)][seen[least - 1 :] == seen[: max(0, len(seen) - least + 1)]])
+        n = np.searchsorted(seen, found, "right") - np.searchsorted(seen, found)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["shingle", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets: list[np.ndarray] = []
         for batch in batches:
-            seen = np.concatenate([np.zeros(0, np.uint64), *(s for _, s in _sets(batch.column(0), size))])
-            seen.sort()
-            starts = np.flatnonzero(np.append(True, seen[1:] != seen[:-1])) if len(seen) else np.zeros(0, np.int64)
-            n = np.diff(np.append(starts, len(seen)))
-            often = n >= max(3, share * batch.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen[starts[often]].view(np.int64)), pa.array(n[often].astype(np.int64))], names=["shingle", "n"]
-            )
+            for _, s in _sets(batch.column(0), size):
+                sets.append(s)
+                if len(sets) == COUNTED_TOGETHER:
+                    yield often(sets)
+        yield often(sets)
 
     counts = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    table = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    with small_batches(docs.sparkSession):
+        table = counts.orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
     hashes, n = table["shingle"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(hashes)
     return hashes[order], n[order]
@@ -113,9 +122,8 @@ def _spread(shingles: np.ndarray) -> np.ndarray:
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = scratch(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    with small_batches(df.sparkSession):
+        return stored(df, name)
 
 
 def link_similar(docs: DataFrame, size: int = 5, part: int = 4, whole: int = 5) -> DataFrame:

@@ -7,10 +7,12 @@ A-Z count as a-z.  Words get 64-bit hashes that depend on nothing but the word,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 256 << 10  # texts are handled in pieces of about this size, to bound memory
 
@@ -111,3 +113,15 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
 def per_piece(function: Callable[[pa.Array], pa.Array], column: pa.Array, kind: pa.DataType) -> pa.Array:
     """Apply a function to the pieces of a column and put its results together."""
     return pa.concat_arrays([pa.array([], kind), *(function(piece).cast(kind) for piece in pieces(column))])
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Jobs started inside hand texts to Python in batches of about ``size`` bytes; a longer text stands alone."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
