@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,17 +29,19 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r"=>|:=|[:=](?![=/])")
 _NAME_BEFORE = re.compile(r"([A-Za-z_$][\w$.-]*)[\"'\]]?[ \t]*\Z", re.ASCII)
-_TYPE_NAME = r"(?>\"[^\"\n]*\"|'[^'\n]*'|(?:[A-Za-z_][\w.:]*+(?:[\[<][^\n=]{0,200}[\]>])?|\[[^\n=]{0,200}\])[?!]?)"
+_TYPE_NAME = r"(?>\"[^\"\n]*\"|'[^'\n]*'|(?:[A-Za-z_][\w.]*+(?:::[\w.]++)*+(?:[\[<][^\n=]{0,200}[\]>])?|\[[^\n=]{0,200}\])[?!]?)"
 #: What follows the colon of a declaration with a type, up to its equals sign.  Without a space before that sign, only
 #: a quoted literal tells it from a value that holds one (``token: YWJjZGVmZ2g=``).
 _TYPE = re.compile(
     r"[ \t]*+(?:[&*]|'\w+[ \t]+|(?:mut|dyn|const)[ \t]+)*+" + _TYPE_NAME + r"(?:[ \t]*+[|&][ \t]*+" + _TYPE_NAME + ")*+"
     r"(?:[ \t]++=(?![=>~])(?=[ \t]*[^\s#])|=(?=[ \t]*\w?[\"'`]))"
 )
-_TERM = re.compile(r"[ \t]*(?:\"([^\"\n]*)\"|'([^'\n]*)'|`([^`\n]*)`|([^\s\"'`,;(){}\[\]+]+))[ \t]*(\+?)")
-_IDENTIFIER = re.compile(r"[$]?\{?([A-Za-z_][\w.]*)\}?\Z", re.ASCII)
+_QUOTED = re.compile(r"\"([^\"\n]*)\"|'([^'\n]*)'|`([^`\n]*)`")
+_BARE = re.compile(r"[^\s\"'`,;(){}\[\]+]+")
+_BLANKS = re.compile(r"[ \t]*")
+_IDENTIFIER = re.compile(r"[$]?\{?([A-Za-z_][\w.]*)\}?", re.ASCII)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
-_PLACEHOLDER = re.compile(r"(?i)x{4,}|\*{3,}|\.{3}|example|change.?me|your.|placeholder|dummy|<.*>|none|null|true|false")
+_PLACEHOLDER = re.compile(r"(?i)(?=x{4}|\*{3}|\.{3}|example|change.?me|your.|placeholder|dummy|<[^<>\n]*>|none|null|true|false)")
 
 #: How strongly a part of a name points to a secret, and parts that speak against one.
 SENSITIVE = {
@@ -55,21 +60,54 @@ def name_weight(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(p, 0.0) for p in parts))
 
 
-def literal_weight(value: str) -> float:
-    """0 to 1: how much a literal looks like a secret, by its length and the variety of its characters."""
-    if len(value) < 6 or " " in value or _PLACEHOLDER.search(value):
-        return 0.0
-    n = len(value)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    return min(1.0, bits / 3.0) * min(1.0, 0.6 + n / 40)
+def literal_weights(text: str, spans: Iterable[tuple[int, int]]) -> dict[tuple[int, int], float]:
+    """0 to 1 for each span: how much it looks like a secret, by its length and the variety of its characters.
+
+    Spans with the same end are counted together from the right, so each character is read once.
+    """
+    weights = {}
+    for end, group in groupby(sorted(set(spans), key=lambda s: (s[1], -s[0])), key=lambda s: s[1]):
+        starts = [start for start, _ in group]
+        low = starts[-1]
+        whole = text[low:end]
+        harmless = low + max((m.start() for m in _PLACEHOLDER.finditer(whole)), default=-1)
+        harmless = max(harmless, low + whole.rfind(" "))
+        counts: Counter[str] = Counter()
+        total, right = 0.0, end  # total: the sum of c * log2(c) over the counts
+        for start in starts:
+            for character, more in Counter(text[start:right]).items():
+                c = counts[character]
+                counts[character] = c + more
+                total += (c + more) * math.log2(c + more) - (c * math.log2(c) if c else 0.0)
+            right, n = start, end - start
+            if n < 6 or start <= harmless:
+                weights[start, end] = 0.0
+            else:
+                weights[start, end] = min(1.0, (math.log2(n) - total / n) / 3.0) * min(1.0, 0.6 + n / 40)
+    return weights
+
+
+class _Value:
+    """What a name holds: literals, and values of other names, which are shared and never copied."""
+
+    def __init__(self):
+        self.literals: list[tuple[int, int]] = []
+        self.others: list[_Value] = []
+        self.weight = 0.0  # of the most sensitive name that it reaches
 
 
 def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]]:
-    """Spans of the literals that reach a sensitive name, directly, joined by ``+`` or through constants."""
-    known: dict[str, list[tuple[int, int]]] = {}
+    """Spans of the literals that reach a sensitive name, directly, joined by ``+`` or through constants.
+
+    Takes time in proportion to the text: unbroken strings with many signs are read once.
+    """
+    known: dict[str, _Value] = {}
     declared: dict[int, str] = {}  # names before a colon and a type, by the place of the equals sign
-    found = set()
-    for operator in _OPERATOR.finditer(text):
+    reached: dict[tuple[int, int], float] = {}
+    bare_end = 0  # end of the last unquoted string, which can hold further assignments
+    operators = list(_OPERATOR.finditer(text))
+    signs = [operator.start() for operator in operators] + [len(text)]
+    for operator in operators:
         name = _NAME_BEFORE.search(text, max(0, operator.start() - 80), operator.start())
         if name and operator[0] == ":" and (kind := _TYPE.match(text, operator.end())):
             declared[kind.end() - 1] = name[1]
@@ -78,27 +116,44 @@ def assigned_literals(text: str, threshold: float = 0.5) -> list[tuple[int, int]
         names = [n for n in (owner, name and name[1]) if n]
         if not names:
             continue
-        literals: list[tuple[int, int]] = []
+        value = _Value()
         at = operator.end()
-        while term := _TERM.match(text, at):
-            group = next(i for i in range(1, 5) if term[i] is not None)
-            bare = _IDENTIFIER.match(term[4]) if group == 4 else None
-            if bare and bare[1] in known:
-                literals += known[bare[1]]
+        while True:
+            at = _BLANKS.match(text, at).end()
+            if quoted := _QUOTED.match(text, at):
+                value.literals.append(quoted.span(quoted.lastindex))
+                at, last = quoted.end(), False
             else:
-                literals.append(term.span(group))
-            at = term.end()
-            if not term[5]:
+                if at >= bare_end or not _BARE.match(text, at, at + 1):
+                    if not (bare := _BARE.match(text, at)):
+                        break
+                    bare_end = bare.end()
+                word = _IDENTIFIER.match(text, at, bare_end)
+                whole = word and word.end() == bare_end
+                if whole and word[1] in known:
+                    value.others.append(known[word[1]])
+                else:
+                    value.literals.append((at, bare_end))
+                # An assignment inside ends the sum: what follows belongs to it.
+                at, last = bare_end, not whole and signs[bisect_left(signs, at)] < bare_end
+            at = _BLANKS.match(text, at).end()
+            if last or text[at : at + 1] != "+":
                 break
-        if not literals:
+            at += 1
+        if not value.literals and not value.others:
             continue
-        literals = list(dict.fromkeys(literals))
         # With a space before the equals sign, the word there is a type; without, it can be a name (``run: KEY="x"``).
         typed = owner and text[operator.start() - 1] in " \t"
-        known.update(dict.fromkeys(names[:1] if typed else names, literals))
-        if weight := max(map(name_weight, names)):
-            found.update(s for s in literals if weight * literal_weight(text[s[0] : s[1]]) >= threshold)
-    return sorted(found)
+        known.update(dict.fromkeys(names[:1] if typed else names, value))
+        weight, values = max(map(name_weight, names)), [value]
+        while values:
+            if (value := values.pop()).weight < weight:
+                value.weight = weight
+                values += value.others
+                for span in value.literals:
+                    reached[span] = max(weight, reached.get(span, 0.0))
+    weights = literal_weights(text, reached)
+    return sorted(span for span, weight in reached.items() if weight * weights[span] >= threshold)
 
 
 def find_spans(text: str) -> list[dict]:
@@ -114,7 +169,10 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` (kind, start, end) for each row of ``docs``; null and empty texts have no spans."""
+    """``doc_id`` and ``spans`` (kind, start, end) for each row of ``docs``; null and empty texts have no spans.
+
+    Repeated rows are each scanned.  A text is scanned whole, in time that grows with its length.
+    """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def spans(column: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +134,22 @@ def spelled_out(pattern):
     return [text for part in parts for text in spelled_out(pattern[: group.start()] + part + pattern[group.end() :])]
 
 
+def test_secrets_in_long_unbroken_texts():
+    # Made-up literals; each text would take hours if every sign read the rest of it again.
+    secret = "x8Kq29fLmz01"
+    for unit in ("a=1&", "a:1:", 's = s + "x"\n', "a=b + ", "<a=", "a::b="):
+        text = unit * (1_000_000 // len(unit)) + f'\npassword = "{secret}"'
+        began = time.monotonic()
+        assert [text[a:b] for a, b in secret_scan.assigned_literals(text)][-1] == secret, unit
+        assert time.monotonic() - began < 60, unit
+
+
+def test_secrets_joined_through_shared_constants():
+    # Made-up literals.
+    text = 'a = "x8Kq29fLmz01"\nb = a + "Qw7Zr4Tn9Lp2"\na = "harmless words"\ntoken = b'
+    assert [text[a:b] for a, b in secret_scan.assigned_literals(text)] == ["x8Kq29fLmz01", "Qw7Zr4Tn9Lp2"]
+
+
 def test_every_license_signature_is_reached():
     for rule in license_rules.rules():
         for text in spelled_out(rule.pattern):
