@@ -21,16 +21,33 @@ class Rule(NamedTuple):
 
 _L = "licen[cs]e"
 _V = "(?: (?:version|v))? ?v?"
-#: License id: keyword, and how the license is named in prose.
+#: Licenses with several versions: keyword, how the license is named in prose, and its versions.
+FAMILIES = {
+    "AFL": ("academic", f"academic free {_L}", "1.1 1.2 2.0 2.1 3.0"),
+    "AGPL": ("affero", f"(?:gnu )?affero general public {_L}", "1.0 3.0"),
+    "Apache": ("apache", f"apache (?:software )?{_L}", "1.0 1.1 2.0"),
+    "APSL": ("apple", f"apple public source {_L}", "1.0 1.1 1.2 2.0"),
+    "Artistic": ("artistic", f"artistic {_L}", "1.0 2.0"),
+    "CDDL": ("development", f"common development and distribution {_L}", "1.0 1.1"),
+    "CECILL": ("cecill", f"cecill (?:free software )?{_L}", "1.0 1.1 2.0 2.1"),
+    "ECL": ("educational", f"educational community {_L}", "1.0 2.0"),
+    "EFL": ("eiffel", f"eiffel forum {_L}", "1.0 2.0"),
+    "EPL": ("eclipse", f"eclipse public {_L}", "1.0 2.0"),
+    "EUPL": ("european union", f"european union public {_L}", "1.0 1.1 1.2"),
+    "GFDL": ("documentation", f"(?:gnu )?free documentation {_L}", "1.1 1.2 1.3"),
+    "GPL": ("general public", f"(?:gnu )?general public {_L}", "1.0 2.0 3.0"),
+    "LGPL": ("general public", f"(?:gnu )?(?:lesser|library) general public {_L}", "2.0 2.1 3.0"),
+    "LPPL": ("latex", f"latex project public {_L}", "1.0 1.1 1.2 1.3a 1.3c"),
+    "MPL": ("mozilla", f"mozilla public {_L}", "1.0 1.1 2.0"),
+    "OFL": ("font", f"(?:sil )?open font {_L}", "1.0 1.1"),
+    "OGL-UK": ("government", f"open government {_L}", "1.0 2.0 3.0"),
+    "OSL": ("open software", f"open software {_L}", "1.0 1.1 2.0 2.1 3.0"),
+    "PHP": ("php", f"php {_L}", "3.0 3.01"),
+    "RPL": ("reciprocal", f"reciprocal public {_L}", "1.1 1.5"),
+    "ZPL": ("zope", f"zope public {_L}", "1.1 2.0 2.1"),
+}
+#: Other licenses: keyword, and how the license is named in prose.
 NAMES = {
-    "AFL-3.0": ("academic", f"academic free {_L}(?:{_V}3(?: 0)?)?"),
-    "AGPL-3.0": ("affero", f"(?:gnu )?affero general public {_L}(?:{_V}3(?: 0)?)?"),
-    "Apache-1.1": ("apache", f"apache (?:software )?{_L}{_V}1 1"),
-    "Apache-2.0": ("apache", f"apache (?:software )?{_L}{_V}2(?: 0)?"),
-    "Apache": ("apache", f"apache (?:software )?{_L}"),
-    "APSL-2.0": ("apple", f"apple public source {_L}"),
-    "Artistic-1.0": ("artistic", f"artistic {_L}{_V}1(?: 0)?"),
-    "Artistic-2.0": ("artistic", f"artistic {_L}(?:{_V}2(?: 0)?)?"),
     "0BSD": ("bsd", f"(?:zero clause bsd|bsd zero clause|0 ?bsd)(?: {_L})?"),
     "BSD-2-Clause": ("bsd", f"(?:simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause)(?: {_L})?"),
     "BSD-3-Clause": ("bsd", f"(?:new bsd|revised bsd|modified bsd|(?:3|three) clause bsd|bsd (?:3|three) clause)(?: {_L})?"),
@@ -39,45 +56,24 @@ NAMES = {
     "BSL-1.0": ("boost", f"boost software {_L}(?:{_V}1(?: 0)?)?"),
     "BUSL-1.1": ("business", f"business source {_L}(?:{_V}1 1)?"),
     "CC0-1.0": ("cc0", "cc0(?: 1 0)?(?: universal)?"),
-    "CDDL-1.0": ("development", f"common development and distribution {_L}"),
-    "CECILL-2.1": ("cecill", f"cecill (?:free software )?{_L}(?:{_V}2 1)?"),
     "CPAL-1.0": ("attribution", f"common public attribution {_L}"),
     "CPL-1.0": ("common public", f"common public {_L}"),
-    "ECL-2.0": ("educational", f"educational community {_L}"),
-    "EFL-2.0": ("eiffel", f"eiffel forum {_L}"),
     "Elastic-2.0": ("elastic", f"elastic {_L}(?:{_V}2(?: 0)?)?"),
-    "EPL-1.0": ("eclipse", f"eclipse public {_L}{_V}1(?: 0)?"),
-    "EPL-2.0": ("eclipse", f"eclipse public {_L}(?:{_V}2(?: 0)?)?"),
-    "EUPL-1.2": ("european union", f"european union public {_L}(?:{_V}1 2)?"),
-    "GFDL-1.3": ("documentation", f"(?:gnu )?free documentation {_L}(?:{_V}1 [123])?"),
-    "GPL-2.0": ("general public", f"(?:gnu )?general public {_L}{_V}2(?: 0)?"),
-    "GPL-3.0": ("general public", f"(?:gnu )?general public {_L}{_V}3(?: 0)?"),
-    "GPL": ("general public", f"gnu general public {_L}"),
     "HPND": ("historical", "historical permission notice and disclaimer"),
     "IPL-1.0": ("ibm", f"ibm public {_L}"),
     "ISC": ("isc", f"isc {_L}"),
-    "LGPL-2.1": ("general public", f"(?:gnu )?(?:lesser|library) general public {_L}(?:{_V}2(?: [01])?)?"),
-    "LGPL-3.0": ("general public", f"(?:gnu )?lesser general public {_L}{_V}3(?: 0)?"),
-    "LPPL-1.3c": ("latex", f"latex project public {_L}"),
     "MIT": ("mit", f"mit (?:style )?{_L}"),
     "MIT-0": ("mit", f"mit no attribution {_L}"),
-    "MPL-1.1": ("mozilla", f"mozilla public {_L}{_V}1 1"),
-    "MPL-2.0": ("mozilla", f"mozilla public {_L}(?:{_V}2(?: 0)?)?"),
     "MS-PL": ("microsoft", f"microsoft public {_L}"),
     "MS-RL": ("microsoft", f"microsoft reciprocal {_L}"),
     "MulanPSL-2.0": ("mulan", f"mulan permissive software {_L}"),
     "NCSA": ("ncsa", f"(?:university of illinois )?ncsa (?:open source )?{_L}"),
     "ODbL-1.0": ("database", f"open (?:data commons open )?database {_L}"),
     "ODC-By-1.0": ("attribution", f"open data commons attribution {_L}"),
-    "OFL-1.1": ("font", f"(?:sil )?open font {_L}(?:{_V}1 1)?"),
-    "OGL-UK-3.0": ("government", f"open government {_L}(?:{_V}[123](?: 0)?)?"),
-    "OSL-3.0": ("open software", f"open software {_L}(?:{_V}3(?: 0)?)?"),
     "PDDL-1.0": ("dedication", f"public domain dedication and {_L}"),
-    "PHP-3.01": ("php", f"php {_L}(?:{_V}3(?: 01)?)?"),
     "PostgreSQL": ("postgresql", f"postgresql {_L}"),
     "PSF-2.0": ("python", f"python (?:software foundation )?{_L}"),
     "QPL-1.0": ("public", f"q public {_L}"),
-    "RPL-1.5": ("reciprocal", f"reciprocal public {_L}"),
     "Ruby": ("ruby", f"ruby {_L}"),
     "SSPL-1.0": ("server side", f"server side public {_L}"),
     "Unlicense": ("unlicense", "unlicense"),
@@ -85,7 +81,6 @@ NAMES = {
     "Vim": ("vim", f"vim {_L}"),
     "WTFPL": ("public", f"do what the [a-z]+ you want to public {_L}"),
     "Zlib": ("zlib", f"zlib (?:libpng )?{_L}"),
-    "ZPL-2.1": ("zope", f"zope public {_L}"),
 }
 #: Further names of the same licenses, each with its own keyword.
 OTHER_NAMES = [("MIT", ("expat", f"expat (?:style )?{_L}")), ("MIT", ("x11", f"x11 (?:style )?{_L}"))]
@@ -113,10 +108,22 @@ NOTICE = (
 )
 
 
+def _versioned() -> list[tuple[str, tuple[str, str]]]:
+    """Names of licenses with several versions: without version for the label alone, and with each version."""
+    out = []
+    for family, (keyword, name, versions) in FAMILIES.items():
+        out.append((family, (keyword, name)))
+        for version in versions.split():
+            major, minor = version.split(".")
+            number = f"{major}(?: 0)?" if minor == "0" else f"{major} {minor}"
+            out.append((f"{family}-{version}", (keyword, f"{name}{_V}{number}")))
+    return out
+
+
 def rules() -> list[Rule]:
     """All signatures: names, notices and tags for each license, and the sentences of license texts."""
     out = []
-    for label, (keyword, name) in [*NAMES.items(), *OTHER_NAMES]:
+    for label, (keyword, name) in [*_versioned(), *NAMES.items(), *OTHER_NAMES]:
         out.append(Rule(label, name, keyword, 1, 0.6))
         out.append(Rule(label, NOTICE + name, keyword, 2, 0.9))
     for kind in CC_KINDS:

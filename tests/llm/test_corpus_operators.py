@@ -163,6 +163,16 @@ def test_licenses_by_other_names_and_across_lines(spark):
     assert [[f["label"] for f in r["licenses"]] for r in found] == [["MIT"], ["MIT"], ["Unlicense"]]
 
 
+def test_licenses_keep_their_versions(spark):
+    texts = {
+        "European Union Public Licence 1.1": "EUPL-1.1", "Mozilla Public License 1.0": "MPL-1.0", "Mozilla Public License": "MPL",
+        "GNU Library General Public License, version 2.0": "LGPL-2.0", "the LGPL: Lesser General Public License v2.1": "LGPL-2.1",
+        "released under the Eclipse Public License 2": "EPL-2.0", "SPDX-License-Identifier: MPL-1.1": "MPL-1.1",
+    }
+    found = licenses.find_licenses(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [[f["label"] for f in r["licenses"]] for r in found] == [[label] for label in texts.values()]
+
+
 def test_licenses_and_suppression(spark):
     text = "Licensed under the Apache License, Version 2.0.\nMIT-license GNU General Public License v3; SPDX-License-Identifier: MIT"
     found = licenses.find_licenses(table(spark, [(1, text, None, None), (2, None, None, None)])).orderBy("doc_id").collect()
