@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedvet.workspace import stored
+
 SPACES = " \t\n\v\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -31,7 +33,8 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     ``doc_id`` neither count nor lose lines.  A null text becomes the empty text.
 
     Only hashes of lines are shuffled to count them; the texts move once, to meet the positions
-    of the lines to drop.
+    of the lines to drop.  The shared lines are stored first: their known size decides whether they go to
+    all tasks, and if not, the copies of a very common line can be split over several.
     """
     rows = docs.select(
         F.col("doc_id").alias("id"),
@@ -40,11 +43,12 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_documents: int
     ).where("id IS NOT NULL").withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_length)
     # Two hashes with different seeds make 128 bits, so that no two lines are taken for one.
     lines = rows.select("id", "version", "position", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit(1), "key").alias("k2"))
-    shared = (
+    shared = stored(
         lines.groupBy("k1", "k2")
         .agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
-        .select("k1", "k2", "keeper")
+        .select("k1", "k2", "keeper"),
+        "shared-lines",
     )
     dropped = (
         lines.join(shared, ["k1", "k2"])
