@@ -58,13 +58,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def learn_states(texts: DataFrame, frequencies: np.ndarray, rounds: int = 3, warm_up: int = 8, sample: int = 2000) -> Model:
-    """Baum-Welch: each round, tasks add up expected counts over all texts, and their sum makes the next model.
+def learn_states(texts: DataFrame, frequencies: np.ndarray, rounds: int = 7) -> Model:
+    """Baum-Welch: each round, tasks add up expected counts over all texts, and their sum makes the next model."""
 
-    The starting point comes from ``warm_up`` rounds over ``sample`` texts, chosen by hash.
-    """
-
-    def next_model(model: Model, rows: DataFrame) -> Model:
+    def next_model(model: Model) -> Model:
         states = len(model.first)
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +73,7 @@ def learn_states(texts: DataFrame, frequencies: np.ndarray, rounds: int = 3, war
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
-        sums = rows.select("text").mapInArrow(expect, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        sums = texts.select("text").mapInArrow(expect, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
         total = np.zeros(states + states * states + CLASSES * states)
         total[sums["at"].to_numpy()] = sums["n"].to_numpy()
         first, moves, emits = np.split(total, [states, states + states * states])
@@ -85,12 +82,8 @@ def learn_states(texts: DataFrame, frequencies: np.ndarray, rounds: int = 3, war
         return Model(first / first.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
     model = Model.start(STATES, frequencies)
-    few = texts.select("text").orderBy(F.xxhash64("text"), "text").limit(sample).repartition(8).persist()
-    for _ in range(warm_up):
-        model = next_model(model, few)
-    few.unpersist()
     for _ in range(rounds):
-        model = next_model(model, texts)
+        model = next_model(model)
     return model
 
 
