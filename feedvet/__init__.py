@@ -15,7 +15,7 @@ from feedvet.operators import (
     validate,
 )
 from feedvet.plans.etl import ingest_unvalidated, run_etl
-from feedvet.sources import output_record, read_feed, read_lines
+from feedvet.sources import output_record, read_feed, read_lines, read_placed_lines
 
 __all__ = [
     "Contract",
@@ -26,6 +26,7 @@ __all__ = [
     "quality_summary",
     "read_feed",
     "read_lines",
+    "read_placed_lines",
     "run_counters",
     "run_etl",
     "status_counts",

@@ -35,8 +35,12 @@ def upsert(table: DataFrame, changes: DataFrame, key=STATION_DAY) -> DataFrame:
 
 
 def dedupe_deliveries(lines: DataFrame) -> DataFrame:
-    """Keep each delivered line once: rows equal in source_file and byte_offset are copies."""
-    return lines.dropDuplicates(["source_file", "byte_offset"])
+    """Keep each delivered line once: rows equal in source_file and byte_offset are copies.
+
+    Lines without a byte_offset can't be told apart by it, so all of them stay.
+    """
+    unplaced = F.when(F.col("byte_offset").isNull(), F.monotonically_increasing_id())
+    return lines.withColumn("_unplaced", unplaced).dropDuplicates(["source_file", "byte_offset", "_unplaced"]).drop("_unplaced")
 
 
 def pair_corrections(readings: DataFrame, is_correction, key=STATION_DAY) -> DataFrame:

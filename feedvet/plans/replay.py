@@ -64,8 +64,10 @@ def load(lines: DataFrame, root: str, contract, record: OutputRecord, line_field
         "status",
         F.when(~valid, F.array_sort(F.transform("violations", lambda v: v["keyword"]))).alias("keywords"),
         F.when(valid, LOADED).otherwise(QUARANTINED).alias("outcome"),
-    ).observe(counts, *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
-    writer = balance_by(rows, "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    )
+    # Counted after the shuffle, in the tasks that write: earlier tasks can run again when an executor is lost.
+    counted = balance_by(rows, "year").observe(counts, *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("outcome", "year").parquet(f"{root}/run={number}")
     return {status: int(n) for status, n in counts.get.items()}
 

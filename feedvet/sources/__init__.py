@@ -11,7 +11,14 @@ from feedvet.sources.documents import (
     read_contracts,
     read_document,
 )
-from feedvet.sources.lines import LINE_COLUMNS, read_feed, read_lines, table_path, with_source_file
+from feedvet.sources.lines import (
+    LINE_COLUMNS,
+    read_feed,
+    read_lines,
+    read_placed_lines,
+    table_path,
+    with_source_file,
+)
 
 __all__ = [
     "KIND_CONTRACT",
@@ -26,6 +33,7 @@ __all__ = [
     "read_document",
     "read_feed",
     "read_lines",
+    "read_placed_lines",
     "table_path",
     "with_source_file",
 ]
