@@ -182,3 +182,9 @@ def test_long_numbers_are_integers_only_as_written(spark):
     lines = [_reading(year=forty), _reading(day="12345678901234567890.0"), _reading(day="12345678901234567890"), _reading(day="1e2")]
     assert keywords(spark, lines) == [[], ["type@/day"], [], ["type@/day"]]
     assert statuses(spark, lines) == ["failed", "invalid", "failed", "invalid"]
+
+
+def test_checks_stay_in_methods_that_java_compiles(spark):
+    generated = check(spark, ["{}"]).where("status = 'valid'").select("record.*")._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [generated.apply(i)._3().maxMethodCodeSize() for i in range(generated.size())]
+    assert sizes and max(sizes) < 8000
