@@ -28,9 +28,13 @@ def pick_per_key(readings: DataFrame, key=STATION_DAY, latest: bool = True, carr
 
 
 def upsert(table: DataFrame, changes: DataFrame, key=STATION_DAY) -> DataFrame:
-    """Replace every table row whose key occurs in ``changes`` by the change row; keep the rest."""
+    """Replace every table row whose key occurs in ``changes`` by the change row; keep the rest.
+
+    The keys are shuffled: Spark takes rows read from parsed documents for far smaller than they are, and would
+    gather all keys in the driver to broadcast them.
+    """
     cols = table.columns
-    kept = table.join(changes.select(*key).distinct(), list(key), "left_anti")
+    kept = table.join(changes.select(*key).distinct().hint("merge"), list(key), "left_anti")
     return kept.select(*cols).unionByName(changes.select(*cols))
 
 
