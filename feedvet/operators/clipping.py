@@ -7,7 +7,8 @@ that loses nothing is settled and set aside, and the job ends when every group i
 Rows are first reduced to (group, value, count): a group that holds a large share of all
 rows shrinks to its distinct values before any round, so no task ever holds a whole group.
 Rounds join what is left of that reduced table with per-group statistics; lineage is cut after
-each round with a reliable checkpoint.
+each round with a reliable checkpoint.  The joins are sorted merges, as groups grow with the feed: broadcasts
+would gather the statistics of all groups in the driver in every round.
 """
 
 from __future__ import annotations
@@ -41,19 +42,19 @@ def sigma_clip(
         F.sum("_w").alias("_total"), (F.sum(F.col("_w") * F.col("_v")) / F.sum("_w")).alias("_centre")
     )
     totals = cut_lineage(totals)
-    stats = cut_lineage(_stats(values.join(totals, keys), keys, "_centre"))
+    stats = cut_lineage(_stats(values.join(totals.hint("merge"), keys), keys, "_centre"))
     settled = []
     while True:  # ends, as each round but the last removes a value
         near = F.abs(F.col("_v") - F.col("_m")) <= F.lit(k) * F.col("_s")
-        judged = values.join(stats.select(*keys, "_m", "_s"), keys).withColumn("_near", near)
+        judged = values.join(stats.select(*keys, "_m", "_s").hint("merge"), keys).withColumn("_near", near)
         open_groups = cut_lineage(judged.where(~F.col("_near")).select(*keys).distinct())
-        settled.append(stats.join(open_groups, keys, "left_anti"))
+        settled.append(stats.join(open_groups.hint("merge"), keys, "left_anti"))
         if open_groups.isEmpty():
             break
-        left = cut_lineage(judged.where("_near").join(open_groups, keys, "left_semi"))
+        left = cut_lineage(judged.where("_near").join(open_groups.hint("merge"), keys, "left_semi"))
         stats = cut_lineage(_stats(left, keys, "_m"))
         values = left.select(*keys, "_v", "_w")
-    return reduce(DataFrame.unionAll, settled).join(totals, keys).select(
+    return reduce(DataFrame.unionAll, settled).join(totals.hint("merge"), keys).select(
         *keys,
         F.col("_kept").cast("bigint").alias("kept"),
         (F.col("_total") - F.col("_kept")).cast("bigint").alias("removed"),

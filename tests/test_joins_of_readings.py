@@ -1,5 +1,6 @@
 """Joins whose both sides grow with the feed gather neither of them in the driver."""
 
+from feedvet.operators.clipping import sigma_clip
 from feedvet.operators.merge import upsert
 
 
@@ -16,3 +17,8 @@ def test_upsert_broadcasts_no_keys(spark):
     readings = _readings(spark)
     merged = upsert(readings, readings.where("day = 1"))
     assert merged.count() == 2 and "Broadcast" not in _plan(merged)
+
+
+def test_clipping_broadcasts_no_groups(spark):
+    clipped = sigma_clip(_readings(spark), ["id", "month"])
+    assert clipped.count() == 1 and "Broadcast" not in _plan(clipped)
