@@ -1,8 +1,11 @@
 """Keyed streams over several increments, stopped and started again between them."""
 
-from feedvet.streaming import read_arrivals, stream_first_arrival
+from feedvet.operators.merge import ARRIVAL
+from feedvet.streaming import read_arrivals, read_changes, stream_first_arrival, stream_latest_upsert
 from tests.helpers import RECORD, STANDARD, line_frame
 
+KEY = ["id", "year", "month", "day"]
+
 
 def _deliver(spark, landing, hour, *readings):
     """Put a file of made-up readings (day, value) into the landing folder."""
@@ -21,3 +24,11 @@ def _stream_twice(spark, workdir, job):
 def test_first_arrivals_come_once(spark, workdir):
     out = _stream_twice(spark, workdir, stream_first_arrival)
     assert sorted((r["day"], r["value"]) for r in spark.read.parquet(out).collect()) == [(1, 1.0), (2, 3.0), (3, 5.0)]
+
+
+def test_latest_value_holds_in_any_order_of_batches(spark, workdir):
+    out = _stream_twice(spark, workdir, stream_latest_upsert)
+    _deliver(spark, f"{workdir}/landing", 0, (3, 6.0), (4, 7.0))  # sent before the others, but arrives after them
+    stream_latest_upsert(read_arrivals(spark, f"{workdir}/landing"), out, f"{workdir}/checkpoint", RECORD, STANDARD)
+    table = read_changes(spark, out, KEY, ["value"], order=ARRIVAL)
+    assert sorted((r["day"], r["value"]) for r in table.collect()) == [(1, 4.0), (2, 3.0), (3, 5.0), (4, 7.0)]
