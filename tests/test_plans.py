@@ -31,3 +31,9 @@ def test_scan_reads_only_needed_columns(spark):
     df = summaries.yearly_valid_totals(spark, FOLDER)
     plan = _plan(df)
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_numbers_are_read_from_their_digits(spark):
+    checked = status_counts(feed.checked(spark, FOLDER))
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert "IntegerType" not in plan and "DecimalType" not in plan
