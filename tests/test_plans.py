@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from feedvet.operators.quality import status_counts
 from feedvet.plans import feed, summaries
+from feedvet.sources.lines import TASK_BYTES, read_feed
+from feedvet.workspace import list_files
 from tests.conftest import tables
+from tests.helpers import line_frame
 
 FOLDER = tables("sf0.001")
 
@@ -37,3 +40,11 @@ def test_numbers_are_read_from_their_digits(spark):
     checked = status_counts(feed.checked(spark, FOLDER))
     plan = checked._jdf.queryExecution().optimizedPlan().toString()
     assert "IntegerType" not in plan and "DecimalType" not in plan
+
+
+def test_lines_of_many_files_are_dealt_to_small_tasks(spark, workdir):
+    files = 200
+    line_frame(spark, ["{}"] * files).repartition(files).write.option("maxRecordsPerFile", 1).parquet(workdir + "/lines")
+    written = len(list_files(spark, workdir + "/lines"))
+    opening = 4 * 1024 * 1024  # what Spark counts for opening a file
+    assert read_feed(spark, workdir + "/lines").rdd.getNumPartitions() >= written * opening // TASK_BYTES
