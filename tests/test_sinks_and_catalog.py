@@ -6,7 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from feedvet.operators.catalog import add_partition, attach_found, read_table, register_table
+from feedvet.operators.sinks import OPEN_FILES_CONF, write_partitioned
 from feedvet.plans.etl import run_etl
+from feedvet.workspace import list_files
 from tests.helpers import RECORD, STANDARD, line_frame
 
 
@@ -71,3 +73,11 @@ def test_catalog_attach_and_prune(spark, workdir):
     assert "PartitionFilters" in plan and pruned.count() == 1
     register_table(spark, "t_catalog", location, schema, "year")
     assert os.path.isdir(f"{location}/1995")
+
+
+def test_writing_years_side_by_side_keeps_the_order_of_rows(spark, workdir):
+    rows = spark.range(1000).selectExpr("id AS n", "CAST(2000 + id % 3 AS INT) AS year").coalesce(1)
+    write_partitioned(rows, workdir + "/years", "year", balance=False)
+    assert int(spark.conf.get(OPEN_FILES_CONF)) > 1
+    assert len(list_files(spark, workdir + "/years")) == 3
+    assert [r["n"] for r in spark.read.parquet(workdir + "/years").where("year = 2001").collect()] == list(range(1, 1000, 3))
