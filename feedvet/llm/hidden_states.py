@@ -13,6 +13,7 @@ import numpy as np
 
 CHUNK = 128
 TINY = 1e-290
+SCALED = 4
 
 
 class Model:
@@ -104,22 +105,27 @@ def expected_counts(model: Model, symbols: np.ndarray, first: np.ndarray) -> tup
         later[:, owners] = _shares((maps[:, :, turn] * later[None, :, owners]).sum(axis=1))
     firsts = _shares(model.first[:, None] * later).sum(axis=1)
     emits = np.ascontiguousarray(model.emits.T)
-    path = []  # for each step: distributions before the move and after it, the symbols and how states emit them
-    for _, n, at in chunks.steps():
+    # For each step: weights before the move and after it, the symbols and how states emit them.  Only proportions
+    # count, so weights are scaled every few steps, before they get too small.
+    path = []
+    for t, n, at in chunks.steps():
         moved, seen = model.moves.T @ state[:, :n], symbols[at]
-        path.append((state[:, :n], moved, seen, emits.take(seen, axis=1)))
-        state = _shares(moved * path[-1][3])
+        path.append((t, state[:, :n], moved, seen, emits.take(seen, axis=1)))
+        state = moved * path[-1][4]
+        if t % SCALED == 0:
+            state = _shares(state)
     moves = np.zeros((states, states))
     emitted = []
-    for before, moved, seen, emit in reversed(path):
+    for t, before, moved, seen, emit in reversed(path):
         n = len(seen)
-        ahead = emit * after[:, :n]
-        emission = moved * ahead
-        total = np.maximum(emission.sum(axis=0), TINY)
-        moves += (before / total) @ ahead.T
-        emitted.append(emission / total)
-        after[:, :n] = _shares(model.moves @ ahead)
+        ahead = np.multiply(emit, after[:, :n], out=emit)
+        emission = np.multiply(moved, ahead, out=moved)
+        share = 1 / np.maximum(emission.sum(axis=0), TINY)
+        emission *= share
+        moves += (before * share) @ ahead.T
+        emitted.append(emission)
+        after[:, :n] = _shares(model.moves @ ahead) if t % SCALED == 0 else model.moves @ ahead
     weights = np.concatenate([np.zeros((states, 0)), *emitted], axis=1)
-    seen = np.concatenate([np.zeros(0, symbols.dtype), *(step[2] for step in reversed(path))])
+    seen = np.concatenate([np.zeros(0, symbols.dtype), *(step[3] for step in reversed(path))])
     symbol_counts = np.stack([np.bincount(seen, w, len(model.emits)) for w in weights], axis=1)
     return firsts, moves * model.moves, symbol_counts

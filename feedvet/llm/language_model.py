@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from feedvet.llm.hidden_states import Model, expected_counts, log_likelihoods
 from feedvet.llm.words import Words, mix, pieces
-from feedvet.workspace import scratch
+from feedvet.workspace import scratch, stored
 
 CLASSES = 1024  # the last is the end's
 STATES = 6
 COMMON = 1 << 19  # words whose counts go to all tasks
 END = np.uint64(0x656E64)
+TOGETHER = 1 << 17  # symbols that training handles at once, to bound memory
 
 
 def _tokens(piece: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +59,35 @@ def count_words(texts: DataFrame) -> DataFrame:
     )
 
 
+def word_classes(texts: DataFrame) -> DataFrame:
+    """``classes`` of the words and the end of each ``text``, in order."""
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                _, classes, first = _tokens(piece)
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(classes.astype(np.int16)))
+                yield pa.RecordBatch.from_arrays([lists], names=["classes"])
+
+    return texts.select("text").mapInArrow(classify, "classes array<smallint>")
+
+
+def _sequences(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut a column of sequences into runs of about ``TOGETHER`` symbols: the symbols, and where each sequence begins."""
+    symbols, first = column.values.to_numpy(), column.offsets.to_numpy()
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(first, first[at] + TOGETHER, "right")) - 1)
+        yield symbols[first[at] : first[to]], first[at : to + 1] - first[at]
+        at = to
+
+
 def learn_states(texts: DataFrame, frequencies: np.ndarray, rounds: int = 7) -> Model:
-    """Baum-Welch: each round, tasks add up expected counts over all texts, and their sum makes the next model."""
+    """Baum-Welch: each round, tasks add up expected counts over all texts, and their sum makes the next model.
+
+    Words are found once; the rounds read their stored classes.
+    """
+    sequences = stored(word_classes(texts), "word-classes")
 
     def next_model(model: Model) -> Model:
         states = len(model.first)
@@ -67,13 +95,12 @@ def learn_states(texts: DataFrame, frequencies: np.ndarray, rounds: int = 7) ->
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states + states * states + CLASSES * states)
             for batch in batches:
-                for piece in pieces(batch.column(0)):
-                    _, classes, first = _tokens(piece)
+                for classes, first in _sequences(batch.column(0)):
                     total += np.concatenate([c.ravel() for c in expected_counts(model, classes, first)])
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
-        sums = texts.select("text").mapInArrow(expect, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        sums = sequences.mapInArrow(expect, "at bigint, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
         total = np.zeros(states + states * states + CLASSES * states)
         total[sums["at"].to_numpy()] = sums["n"].to_numpy()
         first, moves, emits = np.split(total, [states, states + states * states])

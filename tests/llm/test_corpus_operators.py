@@ -288,6 +288,19 @@ def test_learned_operators_take_odd_rows(spark, rows):
     assert len(likely) == len(rows) and (likely.score < 0).all() and (likely.n_known == likely.n_tokens).all()
 
 
+def test_training_reads_texts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    texts = spark.createDataFrame([("one two",), ("three",), ("",)], "text string").select(seen("text").alias("text"))
+    language_model.learn_states(texts, np.full(language_model.CLASSES, 1 / language_model.CLASSES))
+    assert read.value == 3
+
+
 def test_every_declared_language_is_learned(spark):
     """Made-up languages, each with letters of its own; the last ones are declared least."""
     rows = [(f"l{i:03}", " ".join(chr(0x4E00 + 20 * i + k) * 3 for k in range(12))) for i in range(205) for _ in range(3 if i < 200 else 2)]
