@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedvet.llm import (
     components,
     decontaminate,
@@ -301,6 +302,18 @@ def test_training_reads_texts_once(spark):
     assert read.value == 3
 
 
+def test_results_written_later_take_small_batches(spark):
+    docs = spark.createDataFrame([(1, "some words", "en", "a", 10)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    before = spark.conf.get(corpus_pipeline.BATCH_CONF)
+    try:
+        for given, kept in (("64m", str(corpus_pipeline.BATCH_BYTES)), ("1m", "1m")):
+            spark.conf.set(corpus_pipeline.BATCH_CONF, given)
+            corpus_pipeline.keep_known_languages(spark, docs, "")
+            assert spark.conf.get(corpus_pipeline.BATCH_CONF) == kept
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_CONF, before)
+
+
 def test_every_declared_language_is_learned(spark):
     """Made-up languages, each with letters of its own; the last ones are declared least."""
     rows = [(f"l{i:03}", " ".join(chr(0x4E00 + 20 * i + k) * 3 for k in range(12))) for i in range(205) for _ in range(3 if i < 200 else 2)]
