@@ -1,10 +1,12 @@
 """Plan shape: one parse per line, no Python on the checking path, one exchange for counters."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from feedvet.operators.quality import status_counts
 from feedvet.plans import feed, summaries
-from feedvet.sources.lines import TASK_BYTES, read_feed
+from feedvet.sources.lines import SHUFFLE_PARTS, TASK_BYTES, read_feed
 from feedvet.workspace import list_files
 from tests.conftest import tables
 from tests.helpers import line_frame
@@ -48,3 +50,9 @@ def test_lines_of_many_files_are_dealt_to_small_tasks(spark, workdir):
     written = len(list_files(spark, workdir + "/lines"))
     opening = 4 * 1024 * 1024  # what Spark counts for opening a file
     assert read_feed(spark, workdir + "/lines").rdd.getNumPartitions() >= written * opening // TASK_BYTES
+
+
+def test_readings_are_grouped_in_small_parts(spark):
+    plan = summaries.duplicate_readings(spark, FOLDER)._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)]
+    assert parts and min(parts) >= SHUFFLE_PARTS
